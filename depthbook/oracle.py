@@ -1,0 +1,7 @@
+"""Reference SQL (DuckDB dialect) for the queries whose result SQL can state.
+
+Each constant names what it computes; tables are views named after the stored
+tables. Tests compare the Spark queries with these.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
