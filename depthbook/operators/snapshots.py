@@ -93,6 +93,15 @@ def depth_volume(snapshots: DataFrame, levels: int = B.DEPTH_LEVELS) -> DataFram
     ).withColumn("total_depth", F.col("bid_depth") + F.col("ask_depth"))
 
 
+def dedupe_by_id(df: DataFrame) -> DataFrame:
+    """Collapse replays of a per-snapshot projection on ``snapshot_id``.
+
+    Projections of fixed-width columns aggregate in a hash table; values are
+    passed through untouched.
+    """
+    return df.dropDuplicates(["snapshot_id"])
+
+
 def book_imbalance(depth: DataFrame) -> DataFrame:
     """Depth imbalance from the output of :func:`depth_volume`."""
     return depth.select("snapshot_id", B.imbalance(F.col("bid_depth"), F.col("ask_depth")).alias("imbalance"))

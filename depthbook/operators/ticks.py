@@ -37,25 +37,38 @@ def books_from_snapshots(snapshots: DataFrame) -> DataFrame:
 
 def book_metrics(books: DataFrame, levels: int = B.DEPTH_LEVELS) -> DataFrame:
     """Two-sided books with their levels cut to ``levels`` and every metric as an
-    unrounded double. Columns beyond the book columns are carried along."""
+    unrounded double. Columns beyond the book columns are carried along.
+
+    Top-of-book values and side depths are projected once, then the metrics
+    reference them, so each level array is summed a single time per row.
+    """
     kept = (
         books.filter(B.is_present("bids") & B.is_present("asks"))
         .withColumn("bids", B.keep_levels("bids", levels))
         .withColumn("asks", B.keep_levels("asks", levels))
     )
-    bp, bq = B.level_price("bids"), B.level_volume("bids")
-    ap, aq = B.level_price("asks"), B.level_volume("asks")
-    bid_depth, ask_depth = B.side_volume("bids", levels), B.side_volume("asks", levels)
-    return kept.withColumns(
+    parts = kept.withColumns(
+        {
+            "_bp": B.level_price("bids"),
+            "_bq": B.level_volume("bids"),
+            "_ap": B.level_price("asks"),
+            "_aq": B.level_volume("asks"),
+            "_bd": B.side_volume("bids", levels),
+            "_ad": B.side_volume("asks", levels),
+        }
+    )
+    bp, bq, ap, aq = F.col("_bp"), F.col("_bq"), F.col("_ap"), F.col("_aq")
+    metrics = parts.withColumns(
         {
             "best_bid": bp,
             "best_ask": ap,
             "spread": B.spread(bp, ap),
             "mid_price": B.mid_price(bp, ap),
             "micro_price": B.micro_price(bp, bq, ap, aq),
-            "imbalance": B.imbalance(bid_depth, ask_depth),
+            "imbalance": B.imbalance(F.col("_bd"), F.col("_ad")),
         }
     )
+    return metrics.drop("_bp", "_bq", "_ap", "_aq", "_bd", "_ad")
 
 
 def conform(metrics: DataFrame) -> DataFrame:

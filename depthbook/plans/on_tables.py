@@ -128,7 +128,7 @@ def stamp_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _top(spark: SparkSession, tables_dir: str) -> DataFrame:
     snapshots = S.drop_one_sided(_snapshots(spark, tables_dir))
-    return S.distinct_rows(S.top_of_book(snapshots))
+    return S.dedupe_by_id(S.top_of_book(snapshots))
 
 
 def top_of_book(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,7 +149,7 @@ def book_micro_price(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _depth(spark: SparkSession, tables_dir: str) -> DataFrame:
     snapshots = S.drop_one_sided(_snapshots(spark, tables_dir))
-    return S.distinct_rows(S.depth_volume(snapshots))
+    return S.dedupe_by_id(S.depth_volume(snapshots))
 
 
 def depth_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
