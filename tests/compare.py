@@ -74,3 +74,20 @@ def assert_same_rows(spark_df, tables_dir, sql, tolerance=None, key_columns=None
             if not close(a, b, tol[j]):
                 bad.append((names[j], a, b, g[:3]))
     assert not bad, f"{len(bad)} mismatches, first: {bad[:5]}"
+
+
+def multiset(df):
+    from collections import Counter
+
+    return Counter(tuple(norm(v) for v in r) for r in df.collect())
+
+
+def same_rows(a, b) -> bool:
+    """Equal as multisets of rows (order-free, duplicates counted)."""
+    return a.columns == b.columns and multiset(a) == multiset(b)
+
+
+def contained(a, b) -> bool:
+    """Every row of ``a`` occurs in ``b`` at least as often."""
+    ma, mb = multiset(a), multiset(b)
+    return all(mb[k] >= n for k, n in ma.items())

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from depthbook.operators import arrivals as AR
 from depthbook.operators import rollups as R
 from depthbook.plans import on_tables as Q
+from tests.compare import contained, same_rows
 
 UTC = dt.timezone.utc
 
@@ -46,7 +47,7 @@ def test_repair_makes_stream_table_whole(ticks):
         F.date_trunc("minute", "timestamp").alias("minute_bucket"), "symbol").collect()}
     assert late_keys == expected
     full = R.minute_rollups(ticks.drop("received_at"))
-    assert repaired.exceptAll(full).count() == 0
+    assert contained(repaired, full)
 
 
 def test_rollup_refresh_replay_matches_loop(ticks):
@@ -69,4 +70,4 @@ def test_rollup_refresh_replay_matches_loop(ticks):
     want = R.minute_rollups(ticks.filter(F.col("id").isin(keep)))
     got = AR.rollup_refresh_replay(ticks, start, dt.timedelta(seconds=period), cycles)
     assert got.count() == want.count() == len({k for k in last})
-    assert got.exceptAll(want).count() == 0
+    assert same_rows(got, want)
