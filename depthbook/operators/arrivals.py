@@ -106,13 +106,15 @@ def late_arrivals(
 
 
 def repair_late_buckets(ticks: DataFrame, late: DataFrame) -> DataFrame:
-    """Rollups, over all their ticks, of the buckets that hold a late tick."""
+    """Rollups, over all their ticks, of the buckets that hold a late tick.
+
+    The ticks are rolled up first (partial aggregation, one small row per task
+    and bucket crosses the network) and only then matched with the late keys,
+    so raw ticks are never shuffled for the join.
+    """
     bucket = F.date_trunc("minute", "timestamp").alias("minute_bucket")
     keys = late.select(bucket, "symbol").distinct()
-    in_late_bucket = ticks.withColumn("minute_bucket", F.date_trunc("minute", "timestamp")).join(
-        keys, on=["minute_bucket", "symbol"], how="left_semi"
-    )
-    return minute_rollups(in_late_bucket.drop("minute_bucket"))
+    return minute_rollups(ticks).join(keys, on=["minute_bucket", "symbol"], how="left_semi")
 
 
 def last_covering_cycle(

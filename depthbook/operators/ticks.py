@@ -109,7 +109,10 @@ def evaluate_books(
     keep = ["id", "timestamp", "symbol", "bids", "asks"] + list(extra or [])
     metrics = book_metrics(books.select(*keep), levels)
     if dedupe:
-        metrics = metrics.dropDuplicates(["id"])
+        # Replays are exact copies, so grouping on the id with its scalar
+        # companions equals grouping on the id alone; it keeps those columns out
+        # of the aggregation buffer, which then hashes when the levels are pruned.
+        metrics = metrics.dropDuplicates(["id", "timestamp", "symbol"] + list(extra or []))
     return conform(metrics)
 
 

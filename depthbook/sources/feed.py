@@ -30,10 +30,16 @@ def _variant_type(v: Column, path: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, path, "variant"))
 
 
-def well_formed(payload: Column | str) -> Column:
-    """True for a JSON object with a string 'symbol' whose 'bids' and 'asks',
-    when present and not null, are arrays of null or numeric levels."""
-    v = F.try_parse_json(col(payload))
+def parse_variant(payload: Column | str) -> Column:
+    """The payload as a VARIANT; null when it is not JSON."""
+    return F.try_parse_json(col(payload))
+
+
+def well_formed(v: Column | str) -> Column:
+    """True when the parsed payload ``v`` is an object with a string 'symbol'
+    whose 'bids' and 'asks', when present and not null, are arrays of null or
+    numeric levels."""
+    v = col(v)
     side_ok = [F.coalesce(_variant_type(v, f"$.{s}"), F.lit("VOID")).rlike(_SIDE_SHAPE) for s in ("bids", "asks")]
     return F.coalesce(
         F.schema_of_variant(v).startswith("OBJECT<")
@@ -44,9 +50,9 @@ def well_formed(payload: Column | str) -> Column:
     )
 
 
-def timestamp_text(payload: Column | str) -> Column:
-    """The payload's 'timestamp' when it is a JSON string, else null."""
-    v = F.try_parse_json(col(payload))
+def timestamp_text(v: Column | str) -> Column:
+    """The parsed payload's 'timestamp' when it is a JSON string, else null."""
+    v = col(v)
     return F.when(_variant_type(v, "$.timestamp") == F.lit("STRING"), F.variant_get(v, "$.timestamp", "string"))
 
 
@@ -74,13 +80,14 @@ def parse_feed_messages(messages: DataFrame) -> DataFrame:
     Replays are exact copies, so they collapse on the full row.
     """
     distinct = messages.select("msg_id", "received_at", "payload").distinct()
-    good = well_formed("payload")
+    checked = distinct.withColumn("_v", parse_variant("payload")).withColumn("_good", well_formed("_v"))
+    good = F.col("_good")
     parsed = F.from_json("payload", PAYLOAD_DDL)
-    return distinct.select(
+    return checked.select(
         "msg_id",
         "received_at",
         F.when(good, parsed["symbol"]).alias("symbol"),
-        F.when(good, parse_feed_time(timestamp_text("payload"))).alias("timestamp"),
+        F.when(good, parse_feed_time(timestamp_text("_v"))).alias("timestamp"),
         F.when(good, parsed["bids"]).alias("bids"),
         F.when(good, parsed["asks"]).alias("asks"),
         F.when(~good, F.lit("malformed")).alias("parse_error"),
@@ -90,5 +97,6 @@ def parse_feed_messages(messages: DataFrame) -> DataFrame:
 def normalize_timestamps(messages: DataFrame) -> DataFrame:
     """``msg_id``, the raw feed time text of well-formed payloads, and its instant."""
     distinct = messages.select("msg_id", "payload").distinct()
-    text = F.when(well_formed("payload"), timestamp_text("payload"))
-    return distinct.select("msg_id", text.alias("ts_text")).withColumn("ts", parse_feed_time("ts_text"))
+    parsed = distinct.withColumn("_v", parse_variant("payload"))
+    text = F.when(well_formed("_v"), timestamp_text("_v"))
+    return parsed.select("msg_id", text.alias("ts_text")).withColumn("ts", parse_feed_time("ts_text"))
