@@ -23,6 +23,7 @@ from depthbook.operators import depth as D
 from depthbook.operators import exports as E
 from depthbook.operators import health as H
 from depthbook.operators import lookups as LK
+from depthbook.operators import quality as QL
 from depthbook.operators import retention as RT
 from depthbook.operators import rollups as R
 from depthbook.operators import snapshots as S
@@ -177,6 +178,14 @@ def latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return H.latency_percentiles(_snapshots(spark, tables_dir))
 
 
+def symbol_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return QL.symbol_variants(_snapshots(spark, tables_dir))
+
+
+def rollup_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return QL.rollup_gaps(_stored_rollups(spark, tables_dir))
+
+
 # ---- feed messages ------------------------------------------------------------------
 
 
