@@ -31,6 +31,7 @@ from depthbook.operators import exports as E
 from depthbook.operators import lookups as LK
 from depthbook.operators import subscribers as SB
 from depthbook.sources.tables import read_parquet
+from depthbook.streaming.local import newest_per_key_in_partition, with_order_key
 from depthbook.streaming.triggers import start
 
 _STATE_SCHEMA = "ts_us long, id long"
@@ -60,9 +61,14 @@ def _emit_newer(columns: list[str]):
 
 def latest_change_stream(ticks: DataFrame) -> DataFrame:
     """Emissions of the change feed over a tick stream; every input column is
-    kept. Append mode: each emitted row is final."""
+    kept. Append mode: each emitted row is final.
+
+    Each input partition is first cut to its newest row per symbol, so the
+    shuffle into the state function moves at most one row per symbol and
+    partition, however busy a symbol is.
+    """
     columns = ticks.columns
-    keyed = ticks.withColumn("_ts_us", F.unix_micros("timestamp"))
+    keyed = newest_per_key_in_partition(with_order_key(ticks), "symbol", ["_ts_us", "id"])
     return keyed.groupBy("symbol").applyInPandasWithState(
         _emit_newer(columns), ticks.schema, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )

@@ -20,15 +20,24 @@ from depthbook import schemas
 from depthbook.operators import ticks as K
 from depthbook.operators.rollups import rollup_measures
 from depthbook.plans import tables as TB
+from depthbook.streaming.local import first_per_key_in_partition
 from depthbook.streaming.triggers import start
 
 LATENESS = "1 minute"
 
 
 def rollup_stream(ticks: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Streaming minute rollups of a tick stream that may hold replays."""
+    """Streaming minute rollups of a tick stream that may hold replays.
+
+    Replays are first collapsed inside each input partition (the streaming
+    deduplication has no map-side combine), then across partitions and
+    micro-batches by the watermarked deduplication; the window aggregation
+    combines partially before its shuffle.
+    """
+    narrow = ticks.select("id", "timestamp", "symbol", "spread", "micro_price", "imbalance")
     windowed = (
-        ticks.withWatermark("timestamp", lateness)
+        first_per_key_in_partition(narrow, "id")
+        .withWatermark("timestamp", lateness)
         .dropDuplicatesWithinWatermark(["id"])
         .groupBy(F.window("timestamp", "1 minute"), F.col("symbol"))
         .agg(*rollup_measures())
