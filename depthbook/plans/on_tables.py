@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depthbook import schemas
+from depthbook.functions import levels as L
 from depthbook.operators import arrivals as AR
 from depthbook.operators import depth as D
 from depthbook.operators import exports as E
@@ -97,9 +98,7 @@ def snapshot_ticks(spark: SparkSession, tables_dir: str, with_received_at: bool
 
 def _decoded_tick_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     ticks = _tick_log(spark, tables_dir)
-    return ticks.withColumn("bids", F.from_json("bids", "array<array<double>>")).withColumn(
-        "asks", F.from_json("asks", "array<array<double>>")
-    )
+    return ticks.withColumn("bids", L.decode("bids")).withColumn("asks", L.decode("asks"))
 
 
 # ---- scans and per-snapshot queries --------------------------------------------
@@ -214,7 +213,7 @@ def depth_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_depth_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     latest = LK.latest_per_symbol(_tick_log(spark, tables_dir))
-    decoded = E.decode_levels(latest).join(latest.select("id", "symbol"), on="id")
+    decoded = latest.select("id", "symbol", L.decode("bids").alias("bids"), L.decode("asks").alias("asks"))
     return D.depth_profile(decoded)
 
 

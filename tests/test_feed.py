@@ -82,3 +82,94 @@ def test_quoted_numbers_roundtrip_exactly(spark):
     df = spark.createDataFrame([(1, T0, "l2.E", payload)], schemas.BOOK_MESSAGES)
     row = feed.parse_feed_messages(df).first()
     assert [lvl[0] for lvl in row["bids"]] == values
+
+
+def py_parse(payload):
+    """Plain-Python reading of one payload: (symbol, ts_text, bids, asks) or None."""
+    import json as _json
+    import math as _math
+
+    def strict(text):
+        value = _json.loads(text, parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
+        return value
+
+    try:
+        obj = strict(payload)
+    except ValueError:
+        return None
+    if not isinstance(obj, dict) or not isinstance(obj.get("symbol"), str):
+        return None
+    sides = []
+    for name in ("bids", "asks"):
+        side = obj.get(name)
+        if side is None:
+            sides.append(None)
+            continue
+        if not isinstance(side, list):
+            return None
+        out = []
+        for level in side:
+            if level is None:
+                out.append(None)
+                continue
+            if not isinstance(level, list):
+                return None
+            row = []
+            for x in level:
+                if x is None:
+                    row.append(None)
+                elif isinstance(x, (int, float)) and not isinstance(x, bool):
+                    row.append(float(x) if not (isinstance(x, float) and _math.isinf(x)) else x)
+                else:
+                    return None
+            out.append(row)
+        sides.append(out)
+    ts = obj.get("timestamp")
+    return obj["symbol"], ts if isinstance(ts, str) else None, sides[0], sides[1]
+
+
+def test_parse_matches_python_reader_on_tables(spark, data_root):
+    import os
+
+    for folder in ("sf0.01", "odd"):
+        path = os.path.join(data_root, folder, "book_messages.parquet")
+        raw = {r["msg_id"]: r["payload"] for r in spark.read.parquet(path).collect()}
+        msgs = spark.read.schema(schemas.BOOK_MESSAGES).parquet(path)
+        got = {r["msg_id"]: r for r in feed.parse_feed_messages(msgs).collect()}
+        texts = {r["msg_id"]: r["ts_text"] for r in feed.normalize_timestamps(msgs).collect()}
+        assert set(got) == set(raw)
+        for i, payload in raw.items():
+            want = py_parse(payload)
+            if want is None:
+                assert got[i]["parse_error"] == "malformed", payload[:200]
+                continue
+            assert got[i]["parse_error"] is None, payload[:200]
+            assert (got[i]["symbol"], got[i]["bids"], got[i]["asks"]) == (want[0], want[2], want[3])
+            assert texts[i] == want[1]
+            assert got[i]["timestamp"] == py_time(want[1]), want[1]
+
+
+def py_time(text):
+    """Plain-Python reading of an ISO feed time as a naive UTC datetime, or None."""
+    import re
+
+    if text is None:
+        return None
+    m = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?([Zz]|[+-]\d{2}:?\d{2})?", text)
+    if not m:
+        return None
+    y, mo, d, h, mi, sec = (int(g) for g in m.groups()[:6])
+    frac = int((m.group(7) or "").ljust(6, "0"))
+    zone = m.group(8)
+    try:
+        base = dt.datetime(y, mo, d, h, mi, sec, frac)
+    except ValueError:
+        return None
+    if zone and zone not in ("Z", "z"):
+        digits = zone[1:].replace(":", "")
+        hours, minutes = int(digits[:2]), int(digits[2:])
+        if hours > 18 or minutes > 59:
+            return None
+        offset = dt.timedelta(hours=hours, minutes=minutes)
+        base = base - offset if zone[0] == "+" else base + offset
+    return base
