@@ -50,9 +50,9 @@ def test_repair_makes_stream_table_whole(ticks):
     assert contained(repaired, full)
 
 
-def test_rollup_refresh_replay_matches_loop(ticks):
+@pytest.mark.parametrize("period, cycles", [(20, 1080), (5, 4320)])
+def test_rollup_refresh_replay_matches_loop(ticks, period, cycles):
     start = dt.datetime(2026, 3, 2, tzinfo=UTC)
-    period, cycles = 20, 1080  # every 20 s over six hours keeps the loop quick
     pdf = ticks.select("id", "symbol", F.unix_micros("timestamp").alias("ts"),
                        F.unix_micros("received_at").alias("rec")).toPandas()
     pdf["bucket"] = pdf["ts"] - pdf["ts"] % 60_000_000
