@@ -30,6 +30,40 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+# File formats the landed snapshots may come in.
+BOOK_FORMATS = ("parquet", "json")
+
+
+def read_books(
+    spark: SparkSession,
+    path: str,
+    format: str = "parquet",
+    streaming: bool = False,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Landed book snapshots for any number of symbols, from Parquet or JSON
+    lines, as a table or a stream, always with the fixed books schema.
+
+    JSON times are read as ISO instants; a missing batch path gives no rows.
+    """
+    if format not in BOOK_FORMATS:
+        raise ValueError(f"format must be one of {BOOK_FORMATS}, got {format!r}")
+    use_utc(spark)
+    if streaming:
+        reader = spark.readStream.schema(schemas.BOOK_SNAPSHOTS)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        return reader.format(format).load(path)
+    if format == "parquet":
+        return read_book_snapshots(spark, path)
+    try:
+        return spark.read.schema(schemas.BOOK_SNAPSHOTS).option("mode", "PERMISSIVE").json(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return spark.createDataFrame([], schemas.BOOK_SNAPSHOTS)
+        raise
+
+
 def read_book_snapshots(spark: SparkSession, path: str) -> DataFrame:
     """Landed book snapshots: every row as landed, replays included."""
     return read_parquet(spark, path, schemas.BOOK_SNAPSHOTS)

@@ -108,3 +108,12 @@ def test_retention_purge(spark, tables, scratch):
     assert same(left, RT.expire_ticks(ticks, AS_OF))
     hours = {p for p in os.listdir(ticks_path) if p.startswith("hour=")}
     assert min(hours) >= "hour=2026-03-01T23"
+
+
+def test_read_books_json_and_parquet_agree(spark, tables, scratch):
+    parquet = io.read_books(spark, f"{tables}/book_snapshots.parquet")
+    parquet.write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(f"{scratch}/json")
+    from_json = io.read_books(spark, f"{scratch}/json", format="json")
+    assert same(from_json, parquet)
+    assert io.read_books(spark, f"{scratch}/missing", format="json").count() == 0
+    assert io.read_books(spark, f"{scratch}/missing").count() == 0
