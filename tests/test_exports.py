@@ -1,6 +1,5 @@
 """Codecs, payloads, display text and depth charts against plain-Python versions."""
 
-import datetime as dt
 import json
 import math
 import os

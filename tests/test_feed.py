@@ -4,7 +4,6 @@ the tests, including deliberately broken ones."""
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
 
 from depthbook import schemas
 from depthbook.sources import feed

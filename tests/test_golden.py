@@ -2,7 +2,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from depthbook.operators import depth as DP
 from depthbook.operators import health as H

@@ -5,7 +5,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from depthbook import schemas
 from depthbook.operators import retention as RT
