@@ -209,3 +209,122 @@ PRICE_IMBALANCE_SERIES_SQL = f"""
 SELECT symbol, minute_bucket, avg_micro_price, avg_imbalance,
        CASE WHEN avg_imbalance >= 0 THEN 'buy' ELSE 'sell' END AS side, pos
 FROM ({_RECENT})"""
+
+HEALTH_BOARD_SQL = f"""
+SELECT symbol, id, "timestamp", mid_price, micro_price, spread, imbalance,
+       CASE WHEN imbalance >= 0 THEN 'buy' ELSE 'sell' END AS side,
+       abs({_HEALTH_CLOCK_MS} - (epoch_us("timestamp") // 1000)) AS latency_ms,
+       CASE WHEN abs({_HEALTH_CLOCK_MS} - (epoch_us("timestamp") // 1000)) > 5000 THEN 'ERR' ELSE 'OK' END AS status
+FROM ({LATEST_PER_SYMBOL_SQL})"""
+
+
+def _rollups_of(source: str) -> str:
+    return (
+        "SELECT minute_bucket, symbol, avg_micro_price, price_volatility, max_spread, max_imbalance, min_imbalance, "
+        "avg_imbalance FROM (WITH r AS (SELECT date_trunc('minute', \"timestamp\") AS minute_bucket, symbol,"
+        + _ROLLUP_MEASURES
+        + f" FROM ({source}) GROUP BY ALL)"
+        + _ROLLUP_TYPES
+        + " FROM r)"
+    )
+
+
+def _upsert_into_stored(updates: str) -> str:
+    return f"""
+WITH updates AS ({updates})
+SELECT * FROM updates
+UNION ALL
+SELECT minute_bucket, symbol, avg_micro_price, price_volatility, max_spread, max_imbalance, min_imbalance, avg_imbalance
+FROM minute_rollups m
+WHERE NOT EXISTS (SELECT 1 FROM updates u WHERE u.minute_bucket = m.minute_bucket AND u.symbol = m.symbol)"""
+
+
+REFRESH_ROLLUPS_SQL = _upsert_into_stored(
+    _rollups_of("SELECT * FROM tick_log WHERE \"timestamp\" >= TIMESTAMPTZ '2026-03-01 23:59:00+00'")
+)
+
+BACKFILL_ROLLUPS_SQL = _upsert_into_stored(
+    "SELECT * FROM ("
+    + _rollups_of("SELECT * FROM tick_log WHERE \"timestamp\" >= TIMESTAMPTZ '2026-03-01 23:00:00+00'")
+    + ") WHERE minute_bucket >= TIMESTAMPTZ '2026-03-01 23:00:30+00'"
+)
+
+RECONCILE_ROLLUPS_SQL = f"""
+WITH fresh AS ({_rollups_of("SELECT * FROM tick_log")}),
+span AS (SELECT min(minute_bucket) AS first, max(minute_bucket) AS last FROM fresh),
+stored AS (SELECT m.* FROM minute_rollups m, span WHERE m.minute_bucket BETWEEN span.first AND span.last)
+SELECT coalesce(s.minute_bucket, f.minute_bucket) AS minute_bucket, coalesce(s.symbol, f.symbol) AS symbol,
+       CASE WHEN s.symbol IS NULL THEN 'missing'
+            WHEN f.symbol IS NULL THEN 'no_ticks'
+            WHEN s.avg_micro_price = f.avg_micro_price AND s.max_spread = f.max_spread
+                 AND s.max_imbalance = f.max_imbalance AND s.min_imbalance = f.min_imbalance
+                 AND s.avg_imbalance = f.avg_imbalance
+                 AND abs(s.price_volatility - f.price_volatility) <= 0.00000001 THEN 'match'
+            ELSE 'differs' END AS status
+FROM stored s FULL OUTER JOIN fresh f ON s.minute_bucket = f.minute_bucket AND s.symbol = f.symbol"""
+
+# Accepted snapshot ticks with their landing time, for the arrival-order queries.
+_TICKS_LANDED = _METRICS + """, landed AS (
+    SELECT t.*, s.received_at FROM ticks t
+    JOIN (SELECT DISTINCT snapshot_id, received_at FROM book_snapshots) s ON s.snapshot_id = t.id
+), scanned AS (
+    SELECT *, max(epoch_us("timestamp")) OVER (
+        ORDER BY received_at, id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high_us
+    FROM landed
+), late AS (
+    SELECT id, symbol, "timestamp", received_at, (high_us - 60000000) - epoch_us("timestamp") AS lag_us
+    FROM scanned WHERE epoch_us("timestamp") <= high_us - 60000000
+)
+"""
+
+LATE_ARRIVALS_SQL = _TICKS_LANDED + "SELECT * FROM late"
+
+REPAIR_LATE_BUCKETS_SQL = (
+    _TICKS_LANDED
+    + ", late_keys AS (SELECT DISTINCT date_trunc('minute', \"timestamp\") AS mb, symbol FROM late)"
+    + " SELECT * FROM ("
+    + _rollups_of("SELECT * FROM ticks")
+    + ") r WHERE EXISTS (SELECT 1 FROM late_keys k WHERE k.mb = r.minute_bucket AND k.symbol = r.symbol)"
+)
+
+# The last cycle covering a bucket: refresh k (1..4320) at start + 5k s covers
+# buckets from its minute minus one minute; the backfill at start covers the
+# hour before. Each bucket keeps the ticks landed by that cycle.
+ROLLUP_REFRESH_REPLAY_SQL = (
+    _TICKS_LANDED
+    + """, clocked AS (
+    SELECT *, epoch_us(date_trunc('minute', "timestamp")) AS b_us,
+           epoch_us(TIMESTAMPTZ '2026-03-02 00:00:00+00') AS s_us
+    FROM landed
+), covered AS (
+    SELECT *, least((b_us + 120000000 - s_us - 1) // 5000000, 4320) AS k FROM clocked
+), visible AS (
+    SELECT * FROM covered
+    WHERE epoch_us(received_at) <= CASE
+        WHEN b_us + 120000000 - s_us > 0 AND k >= 1 THEN s_us + k * 5000000
+        WHEN b_us >= s_us - 3600000000 THEN s_us
+        ELSE NULL END
+)
+"""
+    + _rollups_of("SELECT * FROM visible")
+)
+
+INGEST_SNAPSHOT_FILES_SQL = COMPUTE_TICKS_SQL
+
+RETENTION_PURGE_SQL = """
+SELECT 'tick_log' AS table_name,
+       count(*) FILTER (WHERE "timestamp" >= TIMESTAMPTZ '2026-03-01 23:00:30+00') AS kept,
+       count(*) FILTER (WHERE "timestamp" < TIMESTAMPTZ '2026-03-01 23:00:30+00') AS removed
+FROM tick_log
+UNION ALL
+SELECT 'minute_rollups',
+       count(*) FILTER (WHERE minute_bucket >= TIMESTAMPTZ '2026-03-01 00:00:30+00'),
+       count(*) FILTER (WHERE minute_bucket < TIMESTAMPTZ '2026-03-01 00:00:30+00')
+FROM minute_rollups"""
+
+ROLLUP_GAPS_SQL = """
+SELECT symbol, minute_bucket + INTERVAL 1 MINUTE AS gap_start, nxt AS gap_end,
+       CAST((epoch_us(nxt) - epoch_us(minute_bucket)) // 60000000 - 1 AS BIGINT) AS missing_minutes
+FROM (SELECT symbol, minute_bucket, lead(minute_bucket) OVER (PARTITION BY symbol ORDER BY minute_bucket) AS nxt
+      FROM minute_rollups)
+WHERE nxt IS NOT NULL AND (epoch_us(nxt) - epoch_us(minute_bucket)) // 60000000 - 1 > 0"""
