@@ -28,6 +28,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depthbook.operators.rollups import minute_rollups
+from depthbook.session import ship_by_value
+
+# The executor-side functions below run in Python workers.
+ship_by_value(__name__)
 
 # How far behind the newest feed time a tick may land before a watermark may drop it.
 LATENESS = dt.timedelta(minutes=1)

@@ -10,9 +10,11 @@ cluster places on storage every executor can reach.
 
 from __future__ import annotations
 
+import sys
 import tempfile
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 
@@ -46,3 +48,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_by_value(module_name: str) -> None:
+    """Serialise the functions of ``module_name`` by value when Spark sends them
+    to executors, so Python workers need not import this package: only pandas,
+    NumPy and PyArrow, which PySpark itself requires for Arrow-based operators.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -33,6 +33,10 @@ from depthbook.operators import subscribers as SB
 from depthbook.sources.tables import read_parquet
 from depthbook.streaming.local import newest_per_key_in_partition, with_order_key
 from depthbook.streaming.triggers import start
+from depthbook.session import ship_by_value
+
+# The executor-side functions below run in Python workers.
+ship_by_value(__name__)
 
 _STATE_SCHEMA = "ts_us long, id long"
 

@@ -21,6 +21,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from depthbook.session import ship_by_value
+
+# The executor-side functions below run in Python workers.
+ship_by_value(__name__)
+
 
 def _last_per_key(table: pa.Table, key: str, order: list[str]) -> pa.Table:
     """Rows of ``table`` with the greatest ``order`` within each ``key``."""
