@@ -328,3 +328,29 @@ SELECT symbol, minute_bucket + INTERVAL 1 MINUTE AS gap_start, nxt AS gap_end,
 FROM (SELECT symbol, minute_bucket, lead(minute_bucket) OVER (PARTITION BY symbol ORDER BY minute_bucket) AS nxt
       FROM minute_rollups)
 WHERE nxt IS NOT NULL AND (epoch_us(nxt) - epoch_us(minute_bucket)) // 60000000 - 1 > 0"""
+
+
+def _fixed(column: str, places: int, plus: bool = False) -> str:
+    """Text of a decimal rounded half away from zero to ``places``, '-' when negative."""
+    digits = f"CAST(CAST(round(abs({column}), {places}) AS DECIMAL(38,{places})) AS VARCHAR)"
+    positive = f"'+' || {digits}" if plus else digits
+    return f"CASE WHEN {column} < 0 THEN '-' || {digits} ELSE {positive} END"
+
+
+TICK_REPORT_SQL = f"""
+SELECT id, strftime("timestamp", '%H:%M:%S.%g') AS time_text,
+       '$' || {_fixed('best_bid', 2)} AS bid_text,
+       '$' || {_fixed('best_ask', 2)} AS ask_text,
+       '$' || {_fixed('spread', 4)} AS spread_text,
+       {_fixed('imbalance', 3, plus=True)} AS imbalance_text
+FROM tick_log"""
+
+ROLLUP_REPORT_SQL = f"""
+SELECT symbol, minute_bucket, CAST(age AS INTEGER) AS pos, strftime(minute_bucket, '%H:%M:%S') AS time_text,
+       '$' || {_fixed('avg_micro_price', 2)} AS price_text,
+       {_fixed('price_volatility', 4)} AS volatility_text,
+       {_fixed('max_spread', 4)} AS spread_text,
+       {_fixed('max_imbalance', 4)} AS max_imbalance_text,
+       {_fixed('min_imbalance', 4)} AS min_imbalance_text
+FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY minute_bucket DESC) AS age FROM minute_rollups)
+WHERE age <= 60"""
