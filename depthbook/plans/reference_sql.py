@@ -354,3 +354,12 @@ SELECT symbol, minute_bucket, CAST(age AS INTEGER) AS pos, strftime(minute_bucke
        {_fixed('min_imbalance', 4)} AS min_imbalance_text
 FROM (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY minute_bucket DESC) AS age FROM minute_rollups)
 WHERE age <= 60"""
+
+READ_BOOK_SNAPSHOTS_SQL = "SELECT * FROM book_snapshots"
+
+# However the stream splits its input, the tick table ends equal to the ticks
+# computed in one batch.
+STREAM_TICKS_SQL = COMPUTE_TICKS_SQL
+
+# The last emission of each symbol is its newest tick.
+STREAM_LATEST_CHANGES_SQL = f'SELECT symbol, id, "timestamp" FROM ({LATEST_PER_SYMBOL_SQL})'
