@@ -42,7 +42,7 @@ WITH distinct_snapshots AS (
            try_cast(CAST(micro_price AS VARCHAR) AS DECIMAL(18,8)) AS d_micro_price,
            try_cast(CAST(imbalance AS VARCHAR) AS DECIMAL(8,4)) AS d_imbalance
     FROM metrics
-), judged AS (
+), assessed AS (
     SELECT *,
         CASE WHEN length(symbol) > 20 THEN 'symbol_too_long'
              WHEN best_bid IS NULL OR best_ask IS NULL OR spread IS NULL OR mid_price IS NULL
@@ -58,13 +58,13 @@ WITH distinct_snapshots AS (
            d_best_bid AS best_bid, d_best_ask AS best_ask, d_spread AS spread,
            d_mid_price AS mid_price, d_micro_price AS micro_price, d_imbalance AS imbalance,
            bids, asks
-    FROM judged WHERE reject_reason IS NULL
+    FROM assessed WHERE reject_reason IS NULL
 )
 """
 
 COMPUTE_TICKS_SQL = _METRICS + "SELECT * FROM ticks"
 
-CONFORM_TICKS_SQL = _METRICS + "SELECT snapshot_id, symbol, reject_reason FROM judged"
+CONFORM_TICKS_SQL = _METRICS + "SELECT snapshot_id, symbol, reject_reason FROM assessed"
 
 DROP_ONE_SIDED_SQL = _METRICS + "SELECT snapshot_id, symbol FROM kept"
 

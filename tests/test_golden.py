@@ -147,6 +147,7 @@ def test_route_to_subscribers(spark, ticks):
 
 
 def test_conform_rejects(spark):
+    # books made up for the test, one per reject reason
     books = spark.createDataFrame(
         [
             (1, "X" * 21, G.at(0, 0, 0), [[1.0, 1.0]], [[2.0, 1.0]]),

@@ -9,7 +9,7 @@ T0 = dt.datetime(2024, 1, 1, tzinfo=UTC)
 
 
 def test_newest_per_key_keeps_each_partitions_winner(spark):
-    # one hot key holding most rows, ties on time broken by id
+    # made-up rows: one hot key holding most of them, ties on time broken by id
     rows = [(i, "HOT" if i % 4 else f"K{i % 7}", T0 + dt.timedelta(seconds=i // 3)) for i in range(400)]
     df = spark.createDataFrame(rows, "id bigint, symbol string, timestamp timestamp").repartition(5)
     reduced = newest_per_key_in_partition(df.withColumn("_ts_us", F.unix_micros("timestamp")), "symbol", ["_ts_us", "id"])

@@ -10,6 +10,7 @@ T0 = dt.datetime(2024, 1, 1, tzinfo=UTC)
 
 
 def test_symbol_variants_small(spark):
+    # symbols made up for the test
     names = ["ABC/USD", "abc/usd ", " ABC／USD", "ABC/USD-PERP-20260327-QUARTERLY", "KWTJ-USD",
              "XYZ/USD-SOMETHING-VERY-LONG", "ABC/USD"]
     rows = [(i, s, T0, T0, [[1.0, 1.0]], [[2.0, 1.0]]) for i, s in enumerate(names)]

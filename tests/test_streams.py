@@ -60,7 +60,7 @@ def test_stream_ticks_survives_restart_and_replays(spark, data_root, scratch):
     assert multiset(TB.read_quarantine(spark, quarantine_path).select("snapshot_id", "symbol", "reject_reason")) == multiset(rejects)
 
 
-# (id, feed time) of each micro-batch, for one symbol
+# (id, feed time) of each micro-batch, for one made-up symbol
 BATCHES = [
     [(1, (0, 10)), (2, (0, 50))],
     [(3, (1, 30))],
