@@ -129,3 +129,36 @@ def test_tick_tape_and_broadcast(spark, data_root):
     sent = Q.live_tick_broadcast(spark, tables).drop("batch", "payload")
     routed = Q.route_to_subscribers(spark, tables).select("subscriber_id", "symbol", "id")
     assert same_rows(sent, routed)
+
+
+def test_tick_tape_over_micro_batches(spark, scratch):
+    landing = f"{scratch}/ticks"
+    for k, batch in enumerate(BATCHES):
+        land(spark.createDataFrame(_tick_rows(batch), schemas.TICK_LOG), landing, k)
+    # seeded with one older stored tick of the same symbol
+    stored = spark.createDataFrame(_tick_rows([(0, (0, 1))]), schemas.TICK_LOG)
+    tape_path = f"{scratch}/tape"
+    query = CH.stream_tick_tape(io.read_tick_log_stream(spark, landing, 1), stored, tape_path, f"{scratch}/ck", 3, CATCH_UP)
+    query.awaitTermination()
+    assert query.exception() is None
+    tape = CH.read_tape(spark, tape_path, schemas.TICK_LOG).orderBy("rank").collect()
+    # emissions are 2, 3, 5, 6; the tape keeps the three newest by (timestamp, id)
+    assert [(r["rank"], r["id"]) for r in tape] == [(1, 6), (2, 5), (3, 3)]
+
+
+def test_live_broadcast_over_micro_batches(spark, scratch):
+    landing = f"{scratch}/ticks"
+    for k, batch in enumerate(BATCHES):
+        land(spark.createDataFrame(_tick_rows(batch), schemas.TICK_LOG), landing, k)
+    # made-up subscriptions: 1 watches from the start, 2 only from 00:05, 3 another symbol
+    subs = spark.createDataFrame(
+        [(1, 1, "A", _at(0, 0), None), (2, 2, "A", _at(5, 0), None), (3, 3, "B", _at(0, 0), None),
+         (4, 1, "A", _at(0, 0), None)],
+        schemas.SUBSCRIPTIONS,
+    )
+    out = f"{scratch}/sent"
+    query = CH.live_tick_broadcast(io.read_tick_log_stream(spark, landing, 1), subs, out, f"{scratch}/ck", CATCH_UP)
+    query.awaitTermination()
+    assert query.exception() is None
+    sent = sorted((r["subscriber_id"], r["id"]) for r in io.read_parquet(spark, out, schemas.SENT).collect())
+    assert sent == [(1, 2), (1, 3), (1, 5), (1, 6), (2, 5), (2, 6)]
