@@ -363,3 +363,23 @@ STREAM_TICKS_SQL = COMPUTE_TICKS_SQL
 
 # The last emission of each symbol is its newest tick.
 STREAM_LATEST_CHANGES_SQL = f'SELECT symbol, id, "timestamp" FROM ({LATEST_PER_SYMBOL_SQL})'
+
+# Canonical symbols: trimmed, upper case, ASCII slash; a name longer than 20
+# characters maps to its longest '-'-bounded prefix that is a listed name.
+SYMBOL_VARIANTS_SQL = """
+WITH counts AS (
+    SELECT symbol, count(*) AS snapshots, upper(trim(replace(symbol, '／', '/'))) AS text
+    FROM (SELECT DISTINCT snapshot_id, symbol FROM book_snapshots) GROUP BY symbol
+), listed AS (
+    SELECT DISTINCT text AS prefix FROM counts WHERE length(text) <= 20
+), prefixes AS (
+    SELECT symbol, array_to_string(string_split(text, '-')[1:n], '-') AS prefix
+    FROM counts, range(1, len(string_split(text, '-'))) AS r(n)
+    WHERE length(text) > 20
+), matched AS (
+    SELECT p.symbol, arg_max(p.prefix, length(p.prefix)) AS base
+    FROM prefixes p JOIN listed l ON l.prefix = p.prefix GROUP BY p.symbol
+)
+SELECT c.symbol, coalesce(m.base, c.text) AS canonical, c.snapshots,
+       c.symbol <> coalesce(m.base, c.text) AS is_variant
+FROM counts c LEFT JOIN matched m ON m.symbol = c.symbol"""
