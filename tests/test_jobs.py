@@ -1,7 +1,9 @@
 """Batch jobs that write the stored tables: idempotence and equality with the
 pure transforms."""
 
+import contextlib
 import datetime as dt
+import io as io_text
 import os
 
 import pytest
@@ -116,3 +118,21 @@ def test_read_books_json_and_parquet_agree(spark, tables, scratch):
     assert same(from_json, parquet)
     assert io.read_books(spark, f"{scratch}/missing", format="json").count() == 0
     assert io.read_books(spark, f"{scratch}/missing").count() == 0
+
+
+def test_refresh_from_tick_table_prunes_and_matches(spark, tables, scratch):
+    ticks_path, rollups_path = f"{scratch}/ticks", f"{scratch}/rollups"
+    J.ingest_snapshot_files(spark, f"{tables}/book_snapshots.parquet", ticks_path, f"{scratch}/q")
+    stored_ticks = TB.read_tick_table(spark, ticks_path)
+    as_of = dt.datetime(2026, 3, 2, 3, 0, 30, tzinfo=UTC)
+    TB.write_rollup_table(R.minute_rollups(stored_ticks), rollups_path)
+    want = R.refresh_rollups(stored_ticks, R.minute_rollups(stored_ticks), as_of)
+    want_rows = multiset(want)
+    J.refresh_from_tick_table(spark, ticks_path, rollups_path, as_of)
+    assert multiset(TB.read_rollup_table(spark, rollups_path)) == want_rows
+    pruned = TB.read_tick_table(spark, ticks_path, since=R.lookback_start(as_of, dt.timedelta(minutes=1)))
+    out = io_text.StringIO()
+    with contextlib.redirect_stdout(out):
+        pruned.explain()
+    scan = [line for line in out.getvalue().splitlines() if "FileScan parquet" in line][0]
+    assert "(hour#" in scan.split("PartitionFilters:")[1] and "2026-03-02T02" in scan
