@@ -81,12 +81,6 @@ def _distinct_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.dedupe_snapshot_replays(_snapshots(spark, tables_dir))
 
 
-def _two_sided(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
-    """Distinct two-sided snapshots with ``columns``; the side test runs before
-    the replay shuffle so it carries only what is needed."""
-    return S.drop_one_sided(_snapshots(spark, tables_dir)).select(*columns).dropDuplicates(["snapshot_id"])
-
-
 def snapshot_ticks(spark: SparkSession, tables_dir: str, with_received_at: bool = False) -> DataFrame:
     """Ticks computed from the landed snapshots (optionally with ``received_at``)."""
     books = K.books_from_snapshots(_snapshots(spark, tables_dir))
