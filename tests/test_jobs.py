@@ -136,3 +136,12 @@ def test_refresh_from_tick_table_prunes_and_matches(spark, tables, scratch):
         pruned.explain()
     scan = [line for line in out.getvalue().splitlines() if "FileScan parquet" in line][0]
     assert "(hour#" in scan.split("PartitionFilters:")[1] and "2026-03-02T02" in scan
+
+
+def test_read_table_kinds(spark, scratch):
+    for kind, columns in (("ticks", schemas.TICK_COLUMNS), ("rollups", schemas.ROLLUP_COLUMNS),
+                          ("quarantine", ["snapshot_id", "symbol", "received_at", "reject_reason"])):
+        df = TB.read_table(spark, f"{scratch}/{kind}", kind)
+        assert df.columns == columns and df.count() == 0
+    with pytest.raises(ValueError):
+        TB.read_table(spark, scratch, "other")
