@@ -145,3 +145,21 @@ def test_read_table_kinds(spark, scratch):
         assert df.columns == columns and df.count() == 0
     with pytest.raises(ValueError):
         TB.read_table(spark, scratch, "other")
+
+
+def test_purge_rewrites_only_boundary_partitions(spark, scratch):
+    from tests import golden
+
+    ticks = K.compute_ticks(golden.books_df(spark))
+    path = f"{scratch}/ticks"
+    ticks.withColumn("hour", TB.hour_of("timestamp")).write.partitionBy("hour").parquet(path)
+    before = {f for f in os.listdir(f"{path}/hour=2024-01-01T00")}
+    # cutoff inside the only hour: dynamic rewrite of that hour
+    kept, removed = TB.purge_before(spark, path, schemas.TICKS, "timestamp", golden.at(0, 1, 0), ["hour"])
+    assert (kept, removed) == (4, 6)
+    left = sorted(r["id"] for r in io.read_parquet(spark, path, schemas.TICKS).collect())
+    assert left == [4, 7, 8, 12]
+    assert {f for f in os.listdir(f"{path}/hour=2024-01-01T00")} != before
+    # cutoff after every tick: the hour expires whole and its folder goes
+    assert TB.purge_before(spark, path, schemas.TICKS, "timestamp", golden.at(1, 0, 0), ["hour"]) == (0, 4)
+    assert not [d for d in os.listdir(path) if d.startswith("hour=")]
