@@ -251,8 +251,10 @@ BACKFILL_ROLLUPS_SQL = _upsert_into_stored(
 
 RECONCILE_ROLLUPS_SQL = f"""
 WITH fresh AS ({_rollups_of("SELECT * FROM tick_log")}),
-span AS (SELECT min(minute_bucket) AS first, max(minute_bucket) AS last FROM fresh),
-stored AS (SELECT m.* FROM minute_rollups m, span WHERE m.minute_bucket BETWEEN span.first AND span.last)
+stored AS (
+    SELECT * FROM minute_rollups
+    WHERE minute_bucket BETWEEN (SELECT min(minute_bucket) FROM fresh) AND (SELECT max(minute_bucket) FROM fresh)
+)
 SELECT coalesce(s.minute_bucket, f.minute_bucket) AS minute_bucket, coalesce(s.symbol, f.symbol) AS symbol,
        CASE WHEN s.symbol IS NULL THEN 'missing'
             WHEN f.symbol IS NULL THEN 'no_ticks'
