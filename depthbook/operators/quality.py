@@ -41,7 +41,7 @@ def symbol_variants(snapshots: DataFrame) -> DataFrame:
     )
     long_names = counts.filter(F.char_length("_text") > MAX_SYMBOL_LENGTH).select("symbol", "_text")
     parts = F.split("_text", SUFFIX_SEPARATOR)
-    prefixes = long_names.select(
+    prefixes = long_names.filter(F.size(parts) > 1).select(
         "symbol",
         F.explode(
             F.transform(F.sequence(F.lit(1), F.size(parts) - 1), lambda n: F.array_join(F.slice(parts, 1, n), SUFFIX_SEPARATOR))

@@ -12,7 +12,7 @@ T0 = dt.datetime(2024, 1, 1, tzinfo=UTC)
 def test_symbol_variants_small(spark):
     # symbols made up for the test
     names = ["ABC/USD", "abc/usd ", " ABC／USD", "ABC/USD-PERP-20260327-QUARTERLY", "KWTJ-USD",
-             "XYZ/USD-SOMETHING-VERY-LONG", "ABC/USD"]
+             "XYZ/USD-SOMETHING-VERY-LONG", "ABCDEFGHIJKLMNOPQRSTUVWXYZ/USD", "ABC/USD"]
     rows = [(i, s, T0, T0, [[1.0, 1.0]], [[2.0, 1.0]]) for i, s in enumerate(names)]
     rows.append(rows[0])  # a replay counts once
     got = {r["symbol"]: (r["canonical"], r["snapshots"], r["is_variant"])
@@ -24,6 +24,7 @@ def test_symbol_variants_small(spark):
     assert got["KWTJ-USD"] == ("KWTJ-USD", 1, False)
     # no listed prefix: the long name stays as its own canonical text
     assert got["XYZ/USD-SOMETHING-VERY-LONG"][0] == "XYZ/USD-SOMETHING-VERY-LONG"
+    assert got["ABCDEFGHIJKLMNOPQRSTUVWXYZ/USD"] == ("ABCDEFGHIJKLMNOPQRSTUVWXYZ/USD", 1, False)
 
 
 def test_rollup_gaps_match_brute_force(spark, data_root):
