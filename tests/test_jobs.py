@@ -163,3 +163,16 @@ def test_purge_rewrites_only_boundary_partitions(spark, scratch):
     # cutoff after every tick: the hour expires whole and its folder goes
     assert TB.purge_before(spark, path, schemas.TICKS, "timestamp", golden.at(1, 0, 0), ["hour"]) == (0, 4)
     assert not [d for d in os.listdir(path) if d.startswith("hour=")]
+
+
+def test_landing_the_same_batch_twice_adds_nothing(spark, tables, scratch):
+    books = K.books_from_snapshots(io.read_book_snapshots(spark, f"{tables}/book_snapshots.parquet"))
+    evaluated = K.evaluate_books(books, extra=["received_at"])
+    ticks_path, quarantine_path = f"{scratch}/ticks", f"{scratch}/q"
+    TB.land_evaluated(evaluated, ticks_path, quarantine_path, "stream-000000000007")
+    first = multiset(TB.read_tick_table(spark, ticks_path))
+    # the same micro-batch executed again after a failure
+    TB.land_evaluated(evaluated, ticks_path, quarantine_path, "stream-000000000007")
+    assert multiset(TB.read_tick_table(spark, ticks_path)) == first
+    assert TB.read_quarantine(spark, quarantine_path).count() == Q.conform_ticks(spark, tables).filter(
+        "reject_reason is not null").count()

@@ -162,3 +162,30 @@ def test_live_broadcast_over_micro_batches(spark, scratch):
     assert query.exception() is None
     sent = sorted((r["subscriber_id"], r["id"]) for r in io.read_parquet(spark, out, schemas.SENT).collect())
     assert sent == [(1, 2), (1, 3), (1, 5), (1, 6), (2, 5), (2, 6)]
+
+
+def test_stream_rollups_restart_changes_nothing(spark, scratch):
+    landing = f"{scratch}/books"
+    out, checkpoint = f"{scratch}/rollups", f"{scratch}/ck"
+    rows = {}
+
+    def land_batches(ks):
+        for k in ks:
+            books = [(i, "A", _at(*t), _at(*t) + dt.timedelta(seconds=1), [[100.0 + i, 1.0 + i]], [[101.0 + i, 2.0]])
+                     for i, t in BATCHES[k]]
+            rows.update({b[0]: b for b in books})
+            land(spark.createDataFrame(books, schemas.BOOK_SNAPSHOTS), landing, k)
+
+    def run():
+        query = SR.stream_rollups(io.read_books_stream(spark, landing, 1), out, checkpoint, CATCH_UP)
+        query.awaitTermination()
+        assert query.exception() is None
+
+    land_batches([0, 1, 2])
+    run()
+    land_batches([3, 4, 5])
+    run()
+    run()
+    kept = spark.createDataFrame([rows[i] for i in (1, 2, 3, 4, 5, 6)], schemas.BOOK_SNAPSHOTS)
+    want = R.minute_rollups(K.compute_ticks(K.books_from_snapshots(kept)))
+    assert same_rows(TB.read_rollup_table(spark, out), want)
