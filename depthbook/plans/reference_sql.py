@@ -201,8 +201,10 @@ RECENT_ROLLUPS_SQL = _RECENT
 
 ROLLUP_EXTREMES_SQL = f"""
 SELECT symbol,
-       max(coalesce(price_volatility, 0)) AS max_volatility, max(coalesce(max_spread, 0)) AS max_spread,
-       max(coalesce(max_imbalance, 0)) AS max_buy, min(coalesce(min_imbalance, 0)) AS max_sell
+       CAST(max(coalesce(price_volatility, 0)) AS DECIMAL(18,8)) AS max_volatility,
+       CAST(max(coalesce(max_spread, 0)) AS DECIMAL(18,8)) AS max_spread,
+       CAST(max(coalesce(max_imbalance, 0)) AS DECIMAL(8,4)) AS max_buy,
+       CAST(min(coalesce(min_imbalance, 0)) AS DECIMAL(8,4)) AS max_sell
 FROM ({_RECENT}) GROUP BY symbol"""
 
 PRICE_IMBALANCE_SERIES_SQL = f"""
