@@ -27,7 +27,9 @@ def symbol_variants(snapshots: DataFrame) -> DataFrame:
     ending before a '-' that is itself a canonical symbol of normal length. The
     names are counted first, so the matching runs over one row per name: the
     prefixes are exploded and equi-joined with the short names, never compared
-    pairwise.
+    pairwise. The counts (one row per name) are checkpointed when this function
+    is called, so the snapshots are read once although the counts are used
+    three times.
     """
     counts = (
         snapshots.select("snapshot_id", "symbol")
@@ -35,6 +37,7 @@ def symbol_variants(snapshots: DataFrame) -> DataFrame:
         .groupBy("symbol")
         .agg(F.count(F.lit(1)).alias("snapshots"))
         .withColumn("_text", canonical_text("symbol"))
+        .checkpoint(eager=True)
     )
     listed = (
         counts.filter(F.char_length("_text") <= MAX_SYMBOL_LENGTH).select(F.col("_text").alias("_prefix")).distinct()

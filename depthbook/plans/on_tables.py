@@ -363,7 +363,11 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repair_late_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ticks = snapshot_ticks(spark, tables_dir, with_received_at=True)
+    # The ticks feed both the late-arrival scan and the rollups; their narrow
+    # columns are saved once so the landed snapshots are read and deduplicated once.
+    ticks = snapshot_ticks(spark, tables_dir, with_received_at=True).select(
+        "id", "symbol", "timestamp", "received_at", "spread", "micro_price", "imbalance"
+    ).checkpoint(eager=True)
     return AR.repair_late_buckets(ticks, AR.late_arrivals(ticks))
 
 
