@@ -26,6 +26,19 @@ from depthbook.streaming.triggers import start
 LATENESS = "1 minute"
 
 
+_NARROW = ["id", "timestamp", "symbol", "spread", "micro_price", "imbalance"]
+
+
+def _windowed_rollups(ticks: DataFrame, lateness: str) -> DataFrame:
+    windowed = (
+        ticks.withWatermark("timestamp", lateness)
+        .dropDuplicatesWithinWatermark(["id"])
+        .groupBy(F.window("timestamp", "1 minute"), F.col("symbol"))
+        .agg(*rollup_measures())
+    )
+    return windowed.select(F.col("window.start").alias("minute_bucket"), *schemas.ROLLUP_COLUMNS[1:])
+
+
 def rollup_stream(ticks: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Streaming minute rollups of a tick stream that may hold replays.
 
@@ -34,15 +47,21 @@ def rollup_stream(ticks: DataFrame, lateness: str = LATENESS) -> DataFrame:
     micro-batches by the watermarked deduplication; the window aggregation
     combines partially before its shuffle.
     """
-    narrow = ticks.select("id", "timestamp", "symbol", "spread", "micro_price", "imbalance")
-    windowed = (
-        first_per_key_in_partition(narrow, "id")
-        .withWatermark("timestamp", lateness)
-        .dropDuplicatesWithinWatermark(["id"])
-        .groupBy(F.window("timestamp", "1 minute"), F.col("symbol"))
-        .agg(*rollup_measures())
-    )
-    return windowed.select(F.col("window.start").alias("minute_bucket"), *schemas.ROLLUP_COLUMNS[1:])
+    return _windowed_rollups(first_per_key_in_partition(ticks.select(*_NARROW), "id"), lateness)
+
+
+def snapshot_rollup_stream(snapshots: DataFrame, lateness: str = LATENESS) -> DataFrame:
+    """Streaming minute rollups of the accepted ticks of a snapshot stream.
+
+    The accept test runs after the per-partition deduplication: that step is
+    an Arrow operator Spark does not push filters through, so each book's
+    metrics are computed once instead of once for the test and once for the
+    output.
+    """
+    evaluated = K.evaluate_books(K.books_from_snapshots(snapshots), dedupe=False)
+    reduced = first_per_key_in_partition(evaluated.select(*_NARROW, "reject_reason"), "id")
+    accepted = reduced.filter(F.col("reject_reason").isNull()).drop("reject_reason")
+    return _windowed_rollups(accepted, lateness)
 
 
 def snapshot_tick_stream(snapshots: DataFrame) -> DataFrame:
@@ -59,7 +78,7 @@ def stream_rollups(
     lateness: str = LATENESS,
 ) -> StreamingQuery:
     """Start the rollup stream, upserting each micro-batch into the rollup table."""
-    rollups = rollup_stream(snapshot_tick_stream(snapshots), lateness)
+    rollups = snapshot_rollup_stream(snapshots, lateness)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         TB.upsert_rollup_table(batch, rollups_path)
