@@ -161,3 +161,12 @@ def test_conform_rejects(spark):
     )
     got = {r["id"]: r["reject_reason"] for r in K.conform_ticks(books).collect()}
     assert got == {1: "symbol_too_long", 2: "out_of_range", 3: "missing_value", 4: "missing_value", 5: None, 6: None}
+
+
+def test_expiry_is_idempotent(ticks):
+    once = RT.expire_ticks(ticks, G.at(0, 1, 30))
+    twice = RT.expire_ticks(once, G.at(0, 1, 30))
+    assert sorted(r["id"] for r in once.collect()) == sorted(r["id"] for r in twice.collect())
+    rollups = R.minute_rollups(ticks)
+    a = RT.expire_rollups(rollups, G.at(0, 2, 30, day=2))
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, RT.expire_rollups(a, G.at(0, 2, 30, day=2)).collect()))
