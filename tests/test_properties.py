@@ -29,7 +29,7 @@ def frame(spark, books, swap=False):
     return spark.createDataFrame(rows, SCHEMA)
 
 
-SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+SETTINGS = settings(max_examples=15, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 
 
 @SETTINGS
