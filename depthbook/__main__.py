@@ -65,6 +65,8 @@ def build_parser() -> argparse.ArgumentParser:
         p = add(name, *options)
         p.add_argument("--catch-up", action="store_true", help="consume the files available now, then stop")
         p.add_argument("--max-files-per-trigger", type=int)
+        if name != "stream-changes":
+            p.add_argument("--format", default="parquet", help="landed snapshot files: parquet or json")
     return parser
 
 
@@ -88,12 +90,13 @@ def run(spark: SparkSession, argv: list[str]) -> object:
         )
     else:
         trigger = CATCH_UP if args.catch_up else LIVE_TRIGGER
-        if c == "stream-ticks":
-            books = io.read_books_stream(spark, args.landing, args.max_files_per_trigger)
-            query = ST.stream_ticks(books, args.ticks, args.quarantine, args.checkpoint, trigger)
-        elif c == "stream-rollups":
-            books = io.read_books_stream(spark, args.landing, args.max_files_per_trigger)
-            query = SR.stream_rollups(books, args.rollups, args.checkpoint, trigger)
+        if c in ("stream-ticks", "stream-rollups"):
+            books = io.read_books(spark, args.landing, args.format, streaming=True,
+                                  max_files_per_trigger=args.max_files_per_trigger)
+            if c == "stream-ticks":
+                query = ST.stream_ticks(books, args.ticks, args.quarantine, args.checkpoint, trigger)
+            else:
+                query = SR.stream_rollups(books, args.rollups, args.checkpoint, trigger)
         else:
             ticks = io.read_stream(spark, args.ticks_landing, schemas.TICK_LOG, args.max_files_per_trigger)
             query = CH.stream_latest_changes(ticks, args.out, args.checkpoint, trigger)

@@ -33,3 +33,14 @@ def test_cli_stream_changes_catch_up(spark, data_root, scratch):
                     "--out", out, "--checkpoint", f"{scratch}/ck", "--catch-up"])
     emitted = spark.read.parquet(out)
     assert emitted.select("symbol").distinct().count() == Q.latest_per_symbol(spark, tables).count()
+
+
+def test_cli_stream_ticks_from_json_landing(spark, data_root, scratch):
+    tables = os.path.join(data_root, "sf0.01")
+    landing = f"{scratch}/landing"
+    spark.read.parquet(f"{tables}/book_snapshots.parquet").write.option(
+        "timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(landing)
+    ticks = f"{scratch}/ticks"
+    cli.run(spark, ["stream-ticks", "--landing", landing, "--ticks", ticks, "--quarantine", f"{scratch}/q",
+                    "--checkpoint", f"{scratch}/ck", "--catch-up", "--format", "json"])
+    assert multiset(TB.read_tick_table(spark, ticks)) == multiset(Q.compute_ticks(spark, tables))
