@@ -70,9 +70,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def run(spark: SparkSession, argv: list[str]) -> object:
+def run(spark: SparkSession, argv: list[str] | argparse.Namespace) -> object:
     """Run one command with ``spark``; returns the report of a purge, else None."""
-    args = build_parser().parse_args(argv)
+    args = argv if isinstance(argv, argparse.Namespace) else build_parser().parse_args(argv)
     c = args.command
     if c == "ingest-snapshots":
         J.ingest_snapshot_files(spark, args.snapshots, args.ticks, args.quarantine, format=args.format)
@@ -107,8 +107,11 @@ def run(spark: SparkSession, argv: list[str]) -> object:
 
 
 def main(argv: list[str] | None = None) -> None:
+    # Arguments are checked before a session starts; session settings (UI,
+    # resources, checkpoint directory) come from the caller's Spark config.
+    args = build_parser().parse_args(sys.argv[1:] if argv is None else argv)
     spark = SparkSession.builder.appName("depthbook").getOrCreate()
-    report = run(spark, sys.argv[1:] if argv is None else argv)
+    report = run(spark, args)
     if report is not None:
         report.show()
 
