@@ -47,7 +47,10 @@ def symbol_variants(snapshots: DataFrame) -> DataFrame:
     prefixes = long_names.filter(F.size(parts) > 1).select(
         "symbol",
         F.explode(
-            F.transform(F.sequence(F.lit(1), F.size(parts) - 1), lambda n: F.array_join(F.slice(parts, 1, n), SUFFIX_SEPARATOR))
+            F.transform(
+                F.sequence(F.lit(1), F.size(parts) - 1),
+                lambda n: F.array_join(F.slice(parts, 1, n), SUFFIX_SEPARATOR),
+            )
         ).alias("_prefix"),
     )
     matched = (

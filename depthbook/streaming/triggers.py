@@ -11,7 +11,9 @@ LIVE_TRIGGER = {"processingTime": "5 seconds"}
 CATCH_UP = {"availableNow": True}
 
 
-def start(writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
+def start(
+    writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None, name: str | None = None
+) -> StreamingQuery:
     """Start ``writer`` with its checkpoint folder and trigger."""
     writer = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or LIVE_TRIGGER))
     if name:
