@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depthbook.llm import conversations, embeddings, packing, quality, sharding, toxicity
+from depthbook.llm import conversations, embeddings, jaccard, packing, quality, sharding, toxicity
 from depthbook.llm.common import cut_lineage, fold, read_table
 
 #: A score from which a document counts as one of the class.
@@ -59,3 +59,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every token of every document lies in sequences of 2,048."""
     pieces = packing.pack(read_table(spark, tables_dir, "documents"), word_tokenizer())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word shingles."""
+    return jaccard.document_groups(read_table(spark, tables_dir, "documents"), size=4, percent=85)

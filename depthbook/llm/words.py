@@ -109,3 +109,9 @@ def shingle_sets(words: np.ndarray, offsets: np.ndarray, size: int) -> Iterator[
                 yield mix(np.atleast_1d((words[a:b] * weights[: b - a]).sum(dtype=U) + U(b - a)))
             else:
                 yield np.zeros(0, U)
+
+
+def slices(texts: pa.Array, rows: int = 500) -> Iterator[pa.Array]:
+    """A batch in parts of at most ``rows`` texts, to bound the working memory."""
+    for at in range(0, len(texts), rows):
+        yield texts.slice(at, rows)
