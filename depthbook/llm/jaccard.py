@@ -5,7 +5,9 @@ overlap enough, their first few shingles must share at least one; with longer
 beginnings they must share correspondingly more. Each document chooses its own
 length: one whose first shingles are frequent, and would meet many others,
 takes a longer beginning and asks for more shared shingles before anything is
-verified. The filter loses no pair; verification counts whole sets.
+verified. Of two documents the smaller one must share more of its own set, so a
+shorter part of its beginning will do. The filter loses no pair; verification
+counts whole sets.
 
 Documents with equal sets are one class throughout. Large groups of near copies
 are first tied together through one member each, so that only pairs that could
@@ -30,8 +32,8 @@ from depthbook.session import ship_by_value
 
 ship_by_value(__name__)
 
-#: Shingle counts are kept in 2**18 cells, in rows of 2**11.
-CELL_BITS, ROW_BITS = 18, 11
+#: Shingle counts are kept in 2**19 cells, in rows of 2**12.
+CELL_BITS, ROW_BITS = 19, 12
 #: Most shared shingles that a document may ask for.
 LEVELS = 8
 #: Cost of verifying a pair, in shared shingles met on the way.
@@ -63,8 +65,14 @@ def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
     return np.concatenate([*rows.counts, np.zeros(0)]) if len(rows) else np.zeros(1 << CELL_BITS)
 
 
-def beginning(shingles: np.ndarray, counts: np.ndarray, usual: float, percent: int) -> tuple[np.ndarray, int]:
-    """The first shingles of a set, rare ones first, and how many a partner must share."""
+def beginning(shingles: np.ndarray, counts: np.ndarray, usual: float, percent: int) -> tuple[np.ndarray, int, int]:
+    """The first shingles of a set, rare ones first; how many of them are early;
+    and how many a partner must share.
+
+    A set of n that links with one at least as large shares 2p/(100+p) of its
+    shingles, and with any other p/100. All but that many, plus the number to be
+    shared, are its early shingles and its beginning.
+    """
     n = len(shingles)
     frequency = counts[(shingles >> np.uint64(64 - CELL_BITS)).astype(np.int64)]
     order = np.lexsort((shingles, frequency))
@@ -72,7 +80,8 @@ def beginning(shingles: np.ndarray, counts: np.ndarray, usual: float, percent: i
     levels = np.arange(1, min(LEVELS, least) + 1)
     met = np.cumsum(np.maximum(frequency[order] - usual, 0))[n - least + levels - 1]
     level = int((levels + met * (1 + VERIFY_COST / levels)).argmin()) + 1
-    return shingles[order[: n - least + level]], level
+    early = n + (-2 * percent * n // (100 + percent)) + level
+    return shingles[order[: n - least + level]], early, level
 
 
 def verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -105,7 +114,7 @@ def whole_partition(parts: Iterator[pa.RecordBatch]) -> dict[str, np.ndarray]:
 
 
 def shared_tokens(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows whose token another document has too, with the smallest id that has it."""
+    """Rows whose token two documents have, early in one; with the smallest id that has it."""
     parts = [p for p in parts if p.num_rows]
     if not parts:
         return
@@ -113,7 +122,7 @@ def shared_tokens(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     starts = np.flatnonzero(np.append(True, np.diff(rows["token"]) != 0))
     counts = np.diff(np.append(starts, len(rows["token"])))
     first = np.repeat(np.minimum.reduceat(rows["id"], starts), counts)
-    kept = np.repeat(counts > 1, counts)
+    kept = np.repeat((counts > 1) & np.logical_or.reduceat(rows["early"], starts), counts)
     for at in range(0, int(kept.sum()), 100_000):
         some = np.flatnonzero(kept)[at : at + 100_000]
         yield pa.RecordBatch.from_arrays([pa.array(v[some]) for v in (*rows.values(), first)], [*rows, "first"])
@@ -141,23 +150,24 @@ def document_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
                 part = whole.slice(at, 500)
                 rows = []
                 for s in sets_of(part.column(1), size):
-                    tokens, level = beginning(s, shared.value, usual, percent) if len(s) else (s, 0)
+                    tokens, early, level = beginning(s, shared.value, usual, percent) if len(s) else (s, 0, 0)
                     with np.errstate(over="ignore"):
-                        rows.append((len(s), s.sum(dtype=np.uint64), mix(s).sum(dtype=np.uint64), level, tokens.view(np.int64)))
-                n, one, two, level, tokens = zip(*rows)
+                        rows.append((len(s), s.sum(dtype=np.uint64), mix(s).sum(dtype=np.uint64), early, level, tokens.view(np.int64)))
+                n, one, two, early, level, tokens = zip(*rows)
                 yield pa.RecordBatch.from_arrays([
                     part.column(0), pa.array(n, pa.int64()), pa.array(np.array(one, np.uint64).view(np.int64)), pa.array(np.array(two, np.uint64).view(np.int64)),
-                    pa.array(level, pa.int32()), pa.array(tokens, pa.list_(pa.int64())),
-                ], ["doc_id", "n", "set_1", "set_2", "level", "tokens"])
+                    pa.array(early, pa.int32()), pa.array(level, pa.int32()), pa.array(tokens, pa.list_(pa.int64())),
+                ], ["doc_id", "n", "set_1", "set_2", "early", "level", "tokens"])
 
-    described_docs = cut_lineage(docs.mapInArrow(described, "doc_id long, n long, set_1 long, set_2 long, level int, tokens array<long>"))
+    described_docs = cut_lineage(docs.mapInArrow(described, "doc_id long, n long, set_1 long, set_2 long, early int, level int, tokens array<long>"))
     same = ["n", "set_1", "set_2"]
     classes = cut_lineage(described_docs.where("n > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("id")))
     postings = (
         described_docs.join(classes.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-        .select(F.explode("tokens").alias("token"), F.col("doc_id").alias("id"), "n", "level").repartition("token")
+        .select(F.posexplode("tokens").alias("at", "token"), F.col("doc_id").alias("id"), "n", "level", "early")
+        .select("token", "id", "n", "at", "level", (F.col("at") < F.col("early")).alias("early")).repartition("token")
     )
-    met = cut_lineage(postings.mapInArrow(shared_tokens, "token long, id long, n long, level int, first long"))
+    met = cut_lineage(postings.mapInArrow(shared_tokens, "token long, id long, n long, at int, level int, early boolean, first long"))
 
     nearest = met.where("id <> first").groupBy("id", "first").count().groupBy("id").agg(F.max(F.struct("count", "first")).alias("best"))
     links = verified(nearest.select(F.col("best.first").alias("a"), F.col("id").alias("b")), docs, size, percent)
@@ -170,22 +180,28 @@ def document_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         rows = whole_partition(iter(parts))
         starts = np.flatnonzero(np.append(True, np.diff(rows["token"]) != 0))
         for start, end in zip(starts, np.append(starts[1:], len(rows["token"]))):
-            ids, n, level, group = (rows[c][start:end] for c in ("id", "n", "level", "group"))
+            ids, n, place, level, early, group = (rows[c][start:end] for c in ("id", "n", "at", "level", "early", "group"))
             if (group == group[0]).all():
                 continue
-            for at in range(0, len(ids), 256):
-                own = slice(at, at + 256)
-                close = (group[own, None] != group) & (ids[own, None] < ids) & (100 * n[own, None] >= percent * n) & (100 * n >= percent * n[own, None])
-                a, b = close.nonzero()
+            smaller = np.flatnonzero(early)
+            for at in range(0, len(smaller), 256):
+                own = smaller[at : at + 256, None]
+                later = (n[own] < n) | (n[own] == n) & (ids[own] < ids)
+                # Both sets go on from here; what lies before one place only cannot be shared.
+                rest = np.minimum(n[own] - place[own], n - place) - 1
+                enough = (100 + percent) * (np.minimum(place[own], place) + 1 + rest) >= percent * (n[own] + n)
+                a, b = (later & enough & (group[own] != group)).nonzero()
                 if len(a):
-                    a = a + at
-                    yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b]), pa.array(np.minimum(level[a], level[b]))], ["a", "b", "level"])
+                    rest, a = rest[a, b], smaller[a + at]
+                    needed = -(-percent * (n[a] + n[b]) // (100 + percent))
+                    yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b]), pa.array(np.minimum(level[a], level[b])), pa.array(rest), pa.array(needed)], ["a", "b", "level", "rest", "needed"])
 
     left = (
-        met.select("token", "id", "n", "level").join(tied.toDF("id", "group"), "id", "left")
-        .select("token", "id", "n", "level", F.coalesce("group", "id").alias("group")).repartition("token")
-        .mapInArrow(across_groups, "a long, b long, level int")
-        .groupBy("a", "b").agg(F.count("*").alias("shared"), F.min("level").alias("level")).where("shared >= level")
+        met.drop("first").join(tied.toDF("id", "group"), "id", "left")
+        .select("token", "id", "n", "at", "level", "early", F.coalesce("group", "id").alias("group")).repartition("token")
+        .mapInArrow(across_groups, "a long, b long, level int, rest long, needed long")
+        .groupBy("a", "b").agg(F.count("*").alias("shared"), F.min("level").alias("level"), F.min("rest").alias("rest"), F.max("needed").alias("needed"))
+        .where("shared >= level and shared + rest >= needed")
     )
     groups = connected_components(links.union(verified(left, docs, size, percent)))
     known = classes.join(groups.toDF("id", "component_id"), "id", "left").select(*same, F.coalesce("component_id", "id").alias("component_id"))
