@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depthbook.llm import conversations, embeddings, jaccard, packing, quality, sharding, toxicity
+from depthbook.llm import bytepairs, conversations, embeddings, jaccard, packing, quality, sharding, toxicity
 from depthbook.llm.common import cut_lineage, fold, read_table
 
 #: A score from which a document counts as one of the class.
@@ -64,3 +64,13 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word shingles."""
     return jaccard.document_groups(read_table(spark, tables_dir, "documents"), size=4, percent=85)
+
+
+def byte_pair_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token counts and digests of every document, encoded and decoded again."""
+    vocabulary = bytepairs.load_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    encoded = bytepairs.encode(read_table(spark, tables_dir, "documents").select("doc_id", "text"), vocabulary)
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(bytepairs.little_endian(F.col("ids")), 256).alias("ids_sha256"),
+        F.sha2(vocabulary.decode(F.col("ids")), 256).alias("decoded_sha256"))
