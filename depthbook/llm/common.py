@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from depthbook.session import checkpoint_root
@@ -22,3 +22,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """``df`` written once to the session's shared checkpoint folder and read back."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
+
+
+def following(ids: DataFrame, column: str) -> DataFrame:
+    """Each id of ``column``, which must be unique, with the next one in order as
+    ``next``; the last is followed by the first.
+
+    The order is global, but no task sees more than one range of ids: only the
+    first id of each range meets those of the others.
+    """
+    ranges = cut_lineage(ids.select(column).repartitionByRange(column).withColumn("range", F.spark_partition_id()))
+    firsts = ranges.groupBy("range").agg(F.min(column).alias("first"))
+    over_ranges = Window.partitionBy(F.lit(1)).orderBy("range")
+    whole = over_ranges.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    firsts = firsts.select("range", F.coalesce(F.lead("first").over(over_ranges), F.first("first").over(whole)).alias("first"))
+    inside = ranges.withColumn("next", F.lead(column).over(Window.partitionBy("range").orderBy(column)))
+    return inside.join(F.broadcast(firsts), "range").select(column, F.coalesce("next", "first").alias("next"))

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depthbook.llm import bytepairs, conversations, embeddings, jaccard, packing, quality, sharding, toxicity
-from depthbook.llm.common import cut_lineage, fold, read_table
+from depthbook.llm import bytepairs, conversations, embeddings, fingerprints, jaccard, packing, quality, sharding, toxicity
+from depthbook.llm.common import cut_lineage, fold, following, read_table
 
 #: A score from which a document counts as one of the class.
 LIKELY = 0.7
@@ -74,3 +74,28 @@ def byte_pair_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(bytepairs.little_endian(F.col("ids")), 256).alias("ids_sha256"),
         F.sha2(vocabulary.decode(F.col("ids")), 256).alias("decoded_sha256"))
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, compared with each
+    other and with the next document.
+
+    The copy ends in the beginning of the next document, a quarter of its
+    length, which shows how well fingerprints measure a known change.
+    """
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    prints = cut_lineage(docs.select("doc_id", F.length("text").cast("long").alias("n_chars"), fingerprints.fingerprint(F.col("text")).alias("fingerprint")))
+    order = following(prints, "doc_id")
+    changed = (F.col("n_chars") / 4).cast("int")
+    wanted = order.join(prints.select("doc_id", "n_chars"), "doc_id").select(F.col("doc_id").alias("for_id"), F.col("next").alias("doc_id"), changed.alias("changed"))
+    heads = docs.join(wanted, "doc_id").join(prints.select("doc_id", F.col("fingerprint").alias("next_fingerprint")), "doc_id").select(
+        F.col("for_id").alias("doc_id"), F.expr("substring(text, 1, changed)").alias("head"), "next_fingerprint")
+    edited = (
+        docs.join(prints, "doc_id").join(heads, "doc_id")
+        .withColumn("edited", F.concat(F.expr("substring(text, 1, int(n_chars) - int(n_chars / 4))"), "head"))
+        .select("doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"), "fingerprint", fingerprints.fingerprint(F.col("edited")).alias("edited_fingerprint"), "next_fingerprint")
+    )
+    return edited.select(
+        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+        fingerprints.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
+        fingerprints.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
