@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depthbook.llm import bytepairs, conversations, embeddings, fingerprints, jaccard, packing, quality, sharding, toxicity
+from depthbook.llm import bytepairs, conversations, embeddings, fingerprints, jaccard, packing, personal, quality, sharding, toxicity
 from depthbook.llm.common import cut_lineage, fold, following, read_table
 
 #: A score from which a document counts as one of the class.
@@ -99,3 +99,13 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
         fingerprints.likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
         fingerprints.likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of the certain spans, and all spans."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = docs.select("doc_id", personal.find_spans(F.col("text"), personal.fit_trees(docs)).alias("found"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    kinds = F.col("found.sure.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(F.col("found.sure")).cast("binary"), 256).alias("base_sha256"), listed(F.col("found.spans")).alias("spans"))
