@@ -1,4 +1,4 @@
-"""Column expressions for one order-book snapshot.
+"""Column expressions for one market-depth snapshot.
 
 A side is an array of levels; a level is ``[price, volume, ...]``, best first by
 intent but taken exactly as given. Every expression here is built-in Spark SQL,

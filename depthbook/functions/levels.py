@@ -10,6 +10,18 @@ from depthbook.functions.book import col
 LEVELS_DDL = "array<array<double>>"
 
 
+def is_one_value(text: Column | str) -> Column:
+    """True when the text is one JSON value with nothing behind it.
+
+    The parser stops after the first value. Put into an array before a digest
+    of the text, which the text itself cannot hold, a single value is followed
+    by that digest and anything else is not.
+    """
+    mark = F.md5(col(text).cast("binary"))
+    items = F.try_parse_json(F.concat(F.lit("["), col(text), F.lit(',"'), mark, F.lit('"]')))
+    return F.coalesce(F.try_variant_get(items, "$[1]", "string") == mark, F.lit(False))
+
+
 def decode(text: Column | str) -> Column:
     """Parse JSON text into nested arrays of doubles.
 
@@ -17,7 +29,8 @@ def decode(text: Column | str) -> Column:
     not an array of arrays of numbers and nulls (numbers written as strings
     included), gives null.
     """
-    return F.from_json(col(text), LEVELS_DDL)
+    levels = F.from_json(col(text), LEVELS_DDL, {"allowNonNumericNumbers": "false"})
+    return F.when(is_one_value(text), levels)
 
 
 def encode(levels: Column | str) -> Column:

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depthbook.operators.rollups import minute_rollups
-from depthbook.session import ship_by_value
+from depthbook.session import cut_lineage, ship_by_value
 
 # The executor-side functions below run in Python workers.
 ship_by_value(__name__)
@@ -93,7 +93,7 @@ def late_arrivals(
         .repartitionByRange(n, "rec_us", "id")
         .sortWithinPartitions("rec_us", "id")
         .withColumn("part", F.spark_partition_id())
-        .checkpoint(eager=True)
+        .transform(cut_lineage)
     )
     part_high = ordered.groupBy("part").agg(F.max("ts_us").alias("high_us"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)

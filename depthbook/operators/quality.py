@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depthbook.operators.ticks import MAX_SYMBOL_LENGTH
+from depthbook.session import cut_lineage
 
 # Characters a feed writes in place of the ASCII slash of a trading pair.
 FULL_WIDTH_SLASH = "／"
@@ -37,7 +38,7 @@ def symbol_variants(snapshots: DataFrame) -> DataFrame:
         .groupBy("symbol")
         .agg(F.count(F.lit(1)).alias("snapshots"))
         .withColumn("_text", canonical_text("symbol"))
-        .checkpoint(eager=True)
+        .transform(cut_lineage)
     )
     listed = (
         counts.filter(F.char_length("_text") <= MAX_SYMBOL_LENGTH).select(F.col("_text").alias("_prefix")).distinct()

@@ -32,7 +32,7 @@ from depthbook.operators import subscribers as SB
 from depthbook.operators import ticks as K
 from depthbook.plans import jobs as J
 from depthbook.plans import tables as TB
-from depthbook.session import new_run_folder
+from depthbook.session import cut_lineage, new_run_folder
 from depthbook.sources import feed
 from depthbook.sources import tables as io
 from depthbook.streaming import changes as CH
@@ -419,7 +419,7 @@ def repair_late_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
     # columns are saved once so the landed snapshots are read and deduplicated once.
     ticks = snapshot_ticks(spark, tables_dir, with_received_at=True).select(
         "id", "symbol", "timestamp", "received_at", "spread", "micro_price", "imbalance"
-    ).checkpoint(eager=True)
+    ).transform(cut_lineage)
     return AR.repair_late_buckets(ticks, AR.late_arrivals(ticks))
 
 
@@ -491,7 +491,7 @@ def live_tick_broadcast(spark: SparkSession, tables_dir: str) -> DataFrame:
         _tick_log_stream(spark, tables_dir), _subscriptions(spark, tables_dir), out, f"{run}/checkpoint", CATCH_UP
     )
     _drain(query)
-    return io.read_parquet(spark, out, schemas.SENT)
+    return io.read_parquet(spark, out, schemas.SENT).select(*schemas.SENT.fieldNames())
 
 
 def stream_tick_tape(spark: SparkSession, tables_dir: str, size: int = LK.DEFAULT_TICKS) -> DataFrame:

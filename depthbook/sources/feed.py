@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depthbook.functions.book import col
-from depthbook.functions.levels import LEVELS_DDL
+from depthbook.functions.levels import LEVELS_DDL, is_one_value
 
 # Variant type of a side that is an array whose items are null or arrays of
 # numbers and nulls (VOID marks an empty array or a null).
@@ -21,7 +21,7 @@ _SIDE_SHAPE = rf"^(VOID|ARRAY<(VOID|ARRAY<{_NUMBER}>)>)$"
 
 # Accepted feed time text: date, 'T', time, optional 1-6 digit fraction, then
 # 'Z', 'z', '+HH:MM', '-HH:MM', '+HHMM', '-HHMM' or nothing.
-_ISO = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(\.(\d{1,6}))?([Zz]|[+-]\d{2}:?\d{2})?$"
+_ISO = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2})(\.(\d{1,6}))?([Zz]|[+-]\d{2}:?\d{2})?\z"
 
 PAYLOAD_DDL = f"struct<symbol string, timestamp string, bids {LEVELS_DDL}, asks {LEVELS_DDL}>"
 
@@ -31,8 +31,8 @@ def _variant_type(v: Column, path: str) -> Column:
 
 
 def parse_variant(payload: Column | str) -> Column:
-    """The payload as a VARIANT; null when it is not JSON."""
-    return F.try_parse_json(col(payload))
+    """The payload as a VARIANT; null when it is not one JSON value."""
+    return F.when(is_one_value(payload), F.try_parse_json(col(payload)))
 
 
 def well_formed(v: Column | str) -> Column:

@@ -32,8 +32,8 @@ from depthbook.operators import lookups as LK
 from depthbook.operators import subscribers as SB
 from depthbook.sources.tables import read_parquet
 from depthbook.streaming.local import newest_per_key_in_partition, with_order_key
-from depthbook.streaming.triggers import start
-from depthbook.session import ship_by_value
+from depthbook.streaming.triggers import start, stream_id
+from depthbook.session import cut_lineage, ship_by_value
 
 # The executor-side functions below run in Python workers.
 ship_by_value(__name__)
@@ -87,11 +87,11 @@ def stream_latest_changes(
     return start(changes.writeStream.format("parquet").option("path", out_path), checkpoint, trigger)
 
 
-def _batch_overwrite(df: DataFrame, path: str) -> None:
+def _overwrite(df: DataFrame, path: str, *partitions: str) -> None:
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch")
+        .partitionBy(*partitions)
         .parquet(path)
     )
 
@@ -106,8 +106,8 @@ def live_tick_broadcast(
     """Send every change-feed emission to the subscribers of its symbol.
 
     ``ticks`` is a stream of stored legacy ticks; ``subscriptions`` a table.
-    Each micro-batch writes rows (subscriber_id, symbol, id, payload) under its
-    batch id, replacing them if the batch runs again.
+    Each micro-batch writes rows (subscriber_id, symbol, id, payload) under the
+    stream's id and its batch id, replacing them if the batch runs again.
     """
     changes = latest_change_stream(ticks)
 
@@ -115,22 +115,26 @@ def live_tick_broadcast(
         routed = SB.route_to_subscribers(batch, subscriptions)
         payloads = E.encode_payloads(batch).select("id", "payload")
         out = routed.join(payloads, on="id").select("subscriber_id", "symbol", "id", "payload")
-        _batch_overwrite(out.withColumn("batch", F.lit(batch_id)), out_path)
+        out = out.withColumn("stream", F.lit(stream_id(batch))).withColumn("batch", F.lit(batch_id))
+        _overwrite(out, out_path, "stream", "batch")
 
     return start(changes.writeStream.foreachBatch(send), checkpoint, trigger)
 
 
-TAPE_FIELDS = [T.StructField("rank", T.IntegerType()), T.StructField("batch", T.LongType())]
+TAPE_FIELDS = [T.StructField("rank", T.IntegerType()), T.StructField("version", T.LongType()), T.StructField("slot", T.IntegerType())]
 
 
-def read_tape(spark, tape_path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-    """The newest tape version (optionally the newest before batch ``before``)."""
-    full = T.StructType(list(schema.fields) + TAPE_FIELDS)
-    versions = read_parquet(spark, tape_path, full)
-    if before is not None:
-        versions = versions.filter(F.col("batch") < before)
-    newest = versions.select(F.max("batch")).scalar()
-    return versions.filter(F.col("batch") == newest).drop("batch")
+def read_tape(spark, tape_path: str, schema: T.StructType) -> DataFrame:
+    """The newest version of the tape; it has no rows before the first."""
+    versions = read_parquet(spark, tape_path, T.StructType(list(schema.fields) + TAPE_FIELDS))
+    newest = versions.select(F.max("version")).scalar()
+    return versions.filter(F.col("version") == newest).drop("slot")
+
+
+def _write_tape(rows: DataFrame, tape_path: str, version: int) -> None:
+    """Write the next version into the slot that does not hold the newest one."""
+    rows = rows.withColumn("version", F.lit(version).cast("long")).withColumn("slot", F.lit(version % 2))
+    _overwrite(rows, tape_path, "slot")
 
 
 def stream_tick_tape(
@@ -141,26 +145,25 @@ def stream_tick_tape(
     size: int = LK.DEFAULT_TICKS,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Keep the ``size`` newest emitted ticks per symbol as versions of a table.
+    """Keep the ``size`` newest emitted ticks per symbol as a small table.
 
-    Version -1 is seeded from ``stored_ticks`` on the first run; each micro-batch
-    ranks the previous version together with its emissions and writes the next.
-    Ranking a stream directly is not supported, so each batch does it.
+    The tape starts from ``stored_ticks``. Each micro-batch ranks the newest
+    version together with its emissions and writes the next; two versions exist
+    at a time. A batch that runs again adds the same ticks, which changes
+    nothing, and a stream with a new checkpoint goes on from the tape it finds.
     """
     schema = ticks.schema
     spark = ticks.sparkSession
-    seeded = read_parquet(spark, tape_path, T.StructType(list(schema.fields) + TAPE_FIELDS))
-    if seeded.limit(1).count() == 0:
-        seed = LK.latest_ticks_all_symbols(stored_ticks.select(*schema.fieldNames()), size)
-        _batch_overwrite(seed.withColumn("batch", F.lit(-1).cast("long")), tape_path)
+    if read_tape(spark, tape_path, schema).isEmpty():
+        _write_tape(LK.latest_ticks_all_symbols(stored_ticks.select(*schema.fieldNames()), size), tape_path, 0)
     changes = latest_change_stream(ticks)
 
     def advance(batch: DataFrame, batch_id: int) -> None:
-        previous = read_tape(batch.sparkSession, tape_path, schema, before=batch_id).drop("rank")
-        rows = previous.unionByName(batch.select(*schema.fieldNames())).dropDuplicates(["id"])
+        previous = read_tape(batch.sparkSession, tape_path, schema)
+        version = previous.agg(F.max("version")).first()[0]
+        rows = previous.select(*schema.fieldNames()).unionByName(batch.select(*schema.fieldNames())).dropDuplicates(["id"])
         w = Window.partitionBy("symbol").orderBy(F.col("timestamp").desc(), F.col("id").desc())
         tape = rows.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= size)
-        tape = tape.checkpoint(eager=True)
-        _batch_overwrite(tape.withColumn("batch", F.lit(batch_id).cast("long")), tape_path)
+        _write_tape(tape.transform(cut_lineage), tape_path, 0 if version is None else version + 1)
 
     return start(changes.writeStream.foreachBatch(advance), checkpoint, trigger)

@@ -1,7 +1,7 @@
 """Streaming ingest: landed snapshot files to the stored tick table.
 
 Each micro-batch is turned into ticks exactly as the batch job does and landed
-with a label derived from the batch id. A re-executed micro-batch (after a
+with a label made of the stream's own id and the batch id. A re-executed micro-batch (after a
 failure or a restart from the checkpoint) rewrites just its own partitions, and
 ticks already stored under earlier labels are skipped, so a replay arriving in a
 later batch adds nothing. Per snapshot the work is stateless.
@@ -14,11 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from depthbook.operators import ticks as K
 from depthbook.plans import tables as TB
-from depthbook.streaming.triggers import start
+from depthbook.streaming.triggers import start, stream_id
 
 
-def batch_label(name: str, batch_id: int) -> str:
-    return f"{name}-{batch_id:012d}"
+def batch_label(name: str, stream: str, batch_id: int) -> str:
+    return f"{name}-{stream}-{batch_id:012d}"
 
 
 def stream_ticks(
@@ -33,6 +33,6 @@ def stream_ticks(
 
     def land(batch: DataFrame, batch_id: int) -> None:
         evaluated = K.evaluate_books(K.books_from_snapshots(batch), extra=["received_at"])
-        TB.land_evaluated(evaluated, ticks_path, quarantine_path, batch_label(name, batch_id))
+        TB.land_evaluated(evaluated, ticks_path, quarantine_path, batch_label(name, stream_id(batch), batch_id))
 
     return start(snapshots.writeStream.foreachBatch(land), checkpoint, trigger)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 # The live system publishes rollups and ticks every five seconds.
@@ -11,6 +12,11 @@ LIVE_TRIGGER = {"processingTime": "5 seconds"}
 CATCH_UP = {"availableNow": True}
 
 
+def stream_id(batch: DataFrame) -> str:
+    """Id of the running stream: it survives restarts and differs for each checkpoint."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or "batch"
+
+
 def start(
     writer: DataStreamWriter, checkpoint: str, trigger: dict | None = None, name: str | None = None
 ) -> StreamingQuery:
