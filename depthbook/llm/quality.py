@@ -143,14 +143,14 @@ def fit_quality(rows: DataFrame, features: int = 384, width: float = 4.0, ridge:
     """
     rows = rows.where("quality is not null").select("statistics", F.col("quality").cast("double").alias("quality"), (F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0).alias("calibrates"))
     vector = array_to_vector("statistics")
-    moments = rows.select(Summarizer.metrics("mean", "variance").summary(vector).alias("m"), F.lit(1)).select(vector_to_array("m.mean"), vector_to_array("m.variance")).first()
     random = np.random.default_rng(seed)
     start = QualityModel(
         np.zeros(STATISTICS), np.ones(STATISTICS), random.normal(size=(STATISTICS, features)) / width,
         random.uniform(0, 2 * np.pi, features), np.zeros(features + 1), (np.array([0.0, 1.0]), np.array([0.5, 0.5])),
     )
-    if moments is None or not len(moments[0]):
+    if rows.isEmpty():
         return start
+    moments = rows.select(Summarizer.metrics("mean", "variance").summary(vector).alias("m")).select(vector_to_array("m.mean"), vector_to_array("m.variance")).first()
     start = QualityModel(np.array(moments[0]), np.sqrt(np.array(moments[1])) + 1e-3, *[getattr(start, k) for k in ("directions", "phases", "weights", "knots")])
 
     def sums(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
