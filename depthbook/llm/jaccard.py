@@ -162,14 +162,22 @@ def document_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     described_docs = cut_lineage(docs.mapInArrow(described, "doc_id long, n long, set_1 long, set_2 long, early int, level int, tokens array<long>"))
     same = ["n", "set_1", "set_2"]
     classes = cut_lineage(described_docs.where("n > 0 and doc_id is not null").groupBy(*same).agg(F.min("doc_id").alias("id")))
+    members = classes.select(F.col("id").alias("doc_id")).distinct()
     postings = (
-        described_docs.join(classes.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+        described_docs.join(F.broadcast(members) if members.count() <= BROADCAST_IDS else members, "doc_id", "left_semi")
         .select(F.posexplode("tokens").alias("at", "token"), F.col("doc_id").alias("id"), "n", "level", "early")
         .select("token", "id", "n", "at", "level", (F.col("at") < F.col("early")).alias("early")).repartition("token")
     )
     met = cut_lineage(postings.mapInArrow(shared_tokens, "token long, id long, n long, at int, level int, early boolean, first long"))
 
-    nearest = met.where("id <> first").groupBy("id", "first").count().groupBy("id").agg(F.max(F.struct("count", "first")).alias("best"))
+    # An early shingle that nobody else has lowers what its document can share with anyone.
+    early = F.expr(f"n - (({2 * percent} * n + {99 + percent}) div {100 + percent}) + level")
+    possible = cut_lineage(met.groupBy("id", "n", "level").agg(F.count_if("early").alias("met")).select("id", "n", (F.col("n") - early + F.col("met")).alias("most")))
+    enough = (100 + percent) * F.least("most", "first_most") >= percent * (F.col("n") + F.col("first_n"))
+    nearest = (
+        met.where("id <> first").groupBy("id", "first").count().join(possible, "id").join(possible.toDF("first", "first_n", "first_most"), "first")
+        .where(enough).groupBy("id").agg(F.max(F.struct("count", "first")).alias("best"))
+    )
     links = verified(nearest.select(F.col("best.first").alias("a"), F.col("id").alias("b")), docs, size, percent)
     tied = connected_components(links)
 
@@ -180,7 +188,7 @@ def document_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         rows = whole_partition(iter(parts))
         starts = np.flatnonzero(np.append(True, np.diff(rows["token"]) != 0))
         for start, end in zip(starts, np.append(starts[1:], len(rows["token"]))):
-            ids, n, place, level, early, group = (rows[c][start:end] for c in ("id", "n", "at", "level", "early", "group"))
+            ids, n, place, level, early, most, group = (rows[c][start:end] for c in ("id", "n", "at", "level", "early", "most", "group"))
             if (group == group[0]).all():
                 continue
             smaller = np.flatnonzero(early)
@@ -189,7 +197,8 @@ def document_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
                 later = (n[own] < n) | (n[own] == n) & (ids[own] < ids)
                 # Both sets go on from here; what lies before one place only cannot be shared.
                 rest = np.minimum(n[own] - place[own], n - place) - 1
-                enough = (100 + percent) * (np.minimum(place[own], place) + 1 + rest) >= percent * (n[own] + n)
+                shared = np.minimum(np.minimum(place[own], place) + 1 + rest, np.minimum(most[own], most))
+                enough = (100 + percent) * shared >= percent * (n[own] + n)
                 a, b = (later & enough & (group[own] != group)).nonzero()
                 if len(a):
                     rest, a = rest[a, b], smaller[a + at]
@@ -197,8 +206,8 @@ def document_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
                     yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b]), pa.array(np.minimum(level[a], level[b])), pa.array(rest), pa.array(needed)], ["a", "b", "level", "rest", "needed"])
 
     left = (
-        met.drop("first").join(tied.toDF("id", "group"), "id", "left")
-        .select("token", "id", "n", "at", "level", "early", F.coalesce("group", "id").alias("group")).repartition("token")
+        met.drop("first").join(possible.join(tied.toDF("id", "group"), "id", "left").select("id", "most", F.coalesce("group", "id").alias("group")), "id")
+        .select("token", "id", "n", "at", "level", "early", "most", "group").repartition("token")
         .mapInArrow(across_groups, "a long, b long, level int, rest long, needed long")
         .groupBy("a", "b").agg(F.count("*").alias("shared"), F.min("level").alias("level"), F.min("rest").alias("rest"), F.max("needed").alias("needed"))
         .where("shared >= level and shared + rest >= needed")
