@@ -22,10 +22,15 @@ from pyspark.sql import functions as F
 SPLIT = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Signs that keep the entries of a table apart; words that hold one take the fold.
 ENTRY, VALUE, BREAK = "\x01", "\x02", "\x03"
-#: Hash slots of the two tables.
-RANK_SLOTS, WORD_SLOTS = 1 << 14, 1 << 15
+#: Hash slots of the table of words.
+WORD_SLOTS = 1 << 17
+#: The two places of a pair are its remainders by these primes.
+PLACES = 499_979, 399_989
+#: Words of more pieces than this merge all places of a pair in one step, which keeps
+#: long runs cheap; in a vocabulary made by merging, no result joins before them.
+LONG_WORD = 64
 #: Distinct words encoded ahead; about 60 bytes each in every task.
-COMMON_WORDS = 1 << 16
+COMMON_WORDS = 1 << 18
 LONGEST_COMMON = 40
 
 
@@ -54,48 +59,83 @@ def look_up(table: Column, key: Column, slots: int) -> Column:
         F.contains(entries, entry), F.call_function("substring_index", F.call_function("substring_index", entries, entry, F.lit(-1)), F.lit(ENTRY), F.lit(1))))
 
 
+def pair_table(pieces: list[bytes]) -> list[int]:
+    """Every pair of pieces that joins to another one, as a table with two places for each.
+
+    An entry holds both ranks of the pair and that of the result, 16 bits each.
+    """
+    ranks = {piece: rank for rank, piece in enumerate(pieces)}
+    table = [-1] * max(PLACES)
+    for piece, rank in ranks.items():
+        for cut in range(1, len(piece)):
+            if piece[:cut] in ranks and piece[cut:] in ranks:
+                entry, turn = ranks[piece[:cut]] << 32 | ranks[piece[cut:]] << 16 | rank, 0
+                while entry >= 0:  # whatever held the place moves to its other one
+                    at = (entry >> 16) % PLACES[turn]
+                    table[at], entry = entry, table[at]
+                    turn = int(entry >= 0 and (entry >> 16) % PLACES[0] == at)
+    return table
+
+
 @dataclass(frozen=True)
 class WordEncoder:
-    """The fold of one word, given the ranks."""
+    """The fold of one word, given the ranks of single bytes and of pairs."""
 
-    ranks: Column
+    bytes: Column
+    pairs: Column
 
-    def rank(self, piece: Column) -> Column:
-        return look_up(self.ranks, piece, RANK_SLOTS)
+    def joined(self, left: Column, right: Column) -> Column:
+        """The rank that two pieces join to, or null."""
+        def found(pair: Column) -> Column:
+            entries = [F.element_at(self.pairs, (pair % places + 1).cast("int")) for places in PLACES]
+            return F.coalesce(*(F.when(F.shiftright(entry, 16) == pair, entry.bitwiseAND(0xFFFF)) for entry in entries))
+
+        return bind(F.shiftleft(left, 16) + right, found)
+
+    def state(self, parts: Column) -> Column:
+        """Pieces with a null at both ends, and what each joins to with the next one."""
+        padded = F.concat(F.array(F.lit(None).cast("bigint")), parts, F.array(F.lit(None).cast("bigint")))
+        return bind(padded, lambda p: F.struct(p.alias("parts"), F.transform(p, lambda part, at: self.joined(part, F.get(p, at + 1))).alias("joins")))
 
     def encode_word(self, word: Column) -> Column:
-        """Token ids of one word, as text. All places of the best pair merge in one step:
-        a vocabulary made by merging gives equal bytes equal pieces."""
+        """Token ids of one word, as text."""
         def merge(state: Column, _: Column) -> Column:
-            def best(parts: Column) -> Column:
-                ranked = F.transform(F.sequence(F.lit(1), F.size(parts) - 1), lambda i: F.struct(self.rank(F.concat(parts[i - 1], parts[i])).alias("rank"), i.alias("at")))
-                return F.when(F.size(parts) > 1, F.array_min(F.filter(ranked, lambda r: r["rank"].isNotNull())))
+            parts, joins = state["parts"], state["joins"]
+
+            def one(rank: Column, at: Column) -> Column:
+                beside = F.array(self.joined(F.get(parts, at - 2), rank), self.joined(rank, F.get(parts, at + 1)))
+                return F.struct(
+                    F.concat(F.slice(parts, 1, at - 1), F.array(rank), F.slice(parts, at + 2, F.size(parts))).alias("parts"),
+                    F.concat(F.slice(joins, 1, at - 2), beside, F.slice(joins, at + 2, F.size(parts))).alias("joins"))
 
-            def apply(parts: Column) -> Column:
-                return bind(best(parts), lambda b: F.when(b.isNull(), F.struct(state["text"].alias("text"), F.lit(True).alias("done"))).otherwise(F.struct(
-                    F.replace(state["text"], F.concat(F.lit(" "), parts[b["at"] - 1], F.lit("  "), parts[b["at"]], F.lit(" ")), F.concat(F.lit(" "), parts[b["at"] - 1], parts[b["at"]], F.lit(" "))).alias("text"),
-                    F.lit(False).alias("done"))))
+            def every(rank: Column, at: Column) -> Column:
+                pair = F.concat(F.lit(" "), F.get(parts, at - 1), F.lit("  "), F.get(parts, at), F.lit(" "))
+                text = F.concat(F.lit(" "), F.array_join(parts.cast("array<string>"), "  "), F.lit(" "))
+                return self.state(F.split(F.trim(F.replace(text, pair, F.concat(F.lit(" "), rank, F.lit(" ")))), "  ").cast("array<bigint>"))
 
-            return F.when(state["done"], state).otherwise(bind(F.split(F.trim(state["text"]), "  "), apply))
+            def apply(rank: Column) -> Column:
+                return F.when(rank.isNull(), state).otherwise(bind(F.array_position(joins, rank).cast("int"), lambda at: F.when(F.size(parts) > LONG_WORD, every(rank, at)).otherwise(one(rank, at))))
 
-        def folded(whole: Column) -> Column:
-            start = F.struct(F.regexp_replace(whole, "(..)", " $1 ").alias("text"), F.lit(False).alias("done"))
-            merged = F.aggregate(F.sequence(F.lit(1), F.octet_length(word)), start, merge, lambda state: state["text"])
-            return F.array_join(F.transform(F.split(F.trim(merged), "  "), self.rank), " ")
+            return bind(F.array_min(joins), apply)
 
-        return bind(F.hex(word), lambda whole: F.coalesce(self.rank(whole), folded(whole)))
+        start = F.transform(F.split(F.decode(word.cast("binary"), "ISO-8859-1"), ""), lambda byte: F.element_at(self.bytes, F.ascii(byte) + 1))
+        merged = F.aggregate(F.sequence(F.lit(2), F.greatest(F.octet_length(word), F.lit(2))), self.state(start), merge, lambda state: state["parts"])
+        return F.array_join(merged.cast("array<string>"), " ")
 
 
 @dataclass(frozen=True)
 class BytePairs:
-    """A vocabulary: byte strings in hexadecimal by rank."""
+    """A vocabulary: byte strings in hexadecimal by rank, fewer than 65,536."""
 
     pieces: list[str]
 
     def with_ranks(self, use) -> Column:
         """``use(encoder)``, with the ranks once in the plan."""
-        ranks = deal({piece: f"{rank:07}" for rank, piece in enumerate(self.pieces)}, RANK_SLOTS)
-        return bind(literal(ranks), lambda r: use(WordEncoder(r)))
+        pieces = [bytes.fromhex(piece) for piece in self.pieces]
+        ranks = {piece: rank for rank, piece in enumerate(pieces)}
+        single = literal([str(ranks[bytes([b])]) for b in range(256)]).cast("array<bigint>")
+        pairs = literal(list(map(str, pair_table(pieces)))).cast("array<bigint>")
+        return bind(single, lambda s: bind(pairs, lambda p: use(WordEncoder(s, p))))
 
     def decode(self, ids: Column) -> Column:
         """The bytes that token ids stand for."""
