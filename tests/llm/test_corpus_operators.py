@@ -42,7 +42,7 @@ def test_byte_pairs_match_the_reference_encoder(spark):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     vocabulary = bytepairs.load_ranks(path)
-    texts = ODD[:7] + ["aaaaaaaaaaaaaaa -------- \x01b\x02", "  two  spaces "]
+    texts = ODD[:7] + ["aaaaaaaaaaaaaaa -------- \x01b\x02", "  two  spaces ", "=" * 777 + "ab" * 300]
     docs = documents(spark, texts)
     rows = bytepairs.encode(docs, vocabulary).select("doc_id", "ids", vocabulary.decode(F.col("ids")).alias("bytes")).toPandas().set_index("doc_id")
     own = tiktoken.Encoding("own", pat_str=bytepairs.SPLIT.removeprefix("(?U)"), mergeable_ranks={bytes.fromhex(p): i for i, p in enumerate(vocabulary.pieces)}, special_tokens={})
