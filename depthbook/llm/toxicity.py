@@ -1,7 +1,7 @@
 """Toxicity scores from positive and unlabelled text.
 
-Only confirmed toxic documents are labels; everything else is a mix of clean
-and toxic text. A linear classifier over the distinct words of a document is
+Only confirmed toxic documents are labels; the corpus as a whole, confirmed
+documents included, is a mix of clean and toxic text. A linear classifier over the distinct words of a document is
 fitted to the non-negative risk estimate for such data: the loss of calling
 unlabelled text clean, less the part that its toxic share must have caused.
 Where that difference falls below zero, the model has begun to memorise, and
@@ -62,14 +62,15 @@ class ToxicityModel:
         return scored(text)
 
 
-def fit_risk(slots: np.ndarray, rows: np.ndarray, toxic: np.ndarray, prior: float, steps: int = 300, rate: float = 0.1, decay: float = 1e-4) -> tuple[np.ndarray, float]:
+def fit_risk(slots: np.ndarray, rows: np.ndarray, toxic: np.ndarray, mixed: np.ndarray, prior: float, steps: int = 300, rate: float = 0.1, decay: float = 1e-4) -> tuple[np.ndarray, float]:
     """Weights and bias that minimise the non-negative risk with the logistic loss.
 
     ``slots`` and ``rows`` are the non-zero cells of the 0/1 word matrix;
-    ``toxic`` marks its confirmed rows, all others being unlabelled.
+    ``toxic`` marks its confirmed rows and ``mixed`` those drawn from the whole
+    corpus, of which ``prior`` are toxic; a row can be both.
     """
     size = int(slots.max(initial=0)) + 1
-    share_p, share_u = toxic / max(toxic.sum(), 1), ~toxic / max((~toxic).sum(), 1)
+    share_p, share_u = toxic / max(toxic.sum(), 1), mixed / max(mixed.sum(), 1)
     w, m, v = np.zeros(size + 1), np.zeros(size + 1), np.zeros(size + 1)
     w[-1] = np.log(prior / (1 - prior))
     for step in range(1, steps + 1):
@@ -88,10 +89,11 @@ def fit_risk(slots: np.ndarray, rows: np.ndarray, toxic: np.ndarray, prior: floa
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 12_000, significance: float = 5.0) -> ToxicityModel:
     """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic).
 
-    ``toxic`` = 1 confirms a document; every other document is unlabelled text,
-    and the share of ones among the labels is the class prior. At most about
-    ``sample`` confirmed and ``sample`` unlabelled documents are used, drawn by
-    id, so the fit costs the same at any size. Words count when their shares of
+    ``toxic`` = 1 confirms a document, and the share of ones among the labels is
+    the class prior. At most about ``sample`` confirmed documents and ``sample``
+    of all documents are used, drawn by id, so the fit costs the same at any
+    size. Confirmed documents stay in the second sample, which would otherwise
+    hold fewer toxic texts than the prior says. Words count when their shares of
     the two samples differ by ``significance`` standard errors. Without a
     confirmed document every text scores one half percent.
     """
@@ -102,9 +104,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 12_000, signi
     prior = min(max(confirmed / count, 1e-4), 0.5)
     total = docs.count()
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
-    known = labels.where((F.col("toxic") == 1) & (draw < sample / confirmed)).select("doc_id", F.lit(True).alias("toxic"))
-    others = docs.where(draw < sample / max(total, 1)).select("doc_id").distinct().select("doc_id", F.lit(False).alias("toxic"))
-    wanted = F.broadcast(known.union(others).groupBy("doc_id").agg(F.max("toxic").alias("toxic")))  # at most 2 x sample rows
+    known = labels.where((F.col("toxic") == 1) & (draw < sample / confirmed)).select("doc_id", F.lit(True).alias("toxic"), F.lit(False).alias("mixed"))
+    drawn = docs.where(draw < sample / max(total, 1)).select("doc_id").distinct().select("doc_id", F.lit(False).alias("toxic"), F.lit(True).alias("mixed"))
+    wanted = F.broadcast(known.union(drawn).groupBy("doc_id").agg(F.max("toxic").alias("toxic"), F.max("mixed").alias("mixed")))  # at most 2 x sample rows
 
     @pandas_udf("array<int>")
     def slots_of(texts: pd.Series) -> pd.Series:
@@ -113,17 +115,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 12_000, signi
         slots, of = word_slots(pa.array(texts, pa.string(), from_pandas=True))
         return pd.Series(np.split(slots.astype(np.int32), np.searchsorted(of, np.arange(1, len(texts)))))
 
-    rows = docs.select("doc_id", "text").join(wanted, "doc_id").select("toxic", slots_of("text").alias("slots")).toPandas()
-    toxic = rows.toxic.to_numpy(bool)
+    rows = docs.select("doc_id", "text").join(wanted, "doc_id").select("toxic", "mixed", slots_of("text").alias("slots")).toPandas()
+    toxic, mixed = rows.toxic.to_numpy(bool), rows.mixed.to_numpy(bool)
     slots = np.concatenate([*rows.slots, np.zeros(0, np.int32)]).astype(np.int64)
     of = np.repeat(np.arange(len(rows)), rows.slots.str.len())
-    seen = np.array([np.bincount(slots[toxic[of] == k], minlength=1 << BITS) for k in (True, False)])
-    size = np.array([[toxic.sum()], [(~toxic).sum()]])
+    seen = np.array([np.bincount(slots[role[of]], minlength=1 << BITS) for role in (toxic, mixed)])
+    size = np.array([[toxic.sum()], [mixed.sum()]])
     share, pooled = (seen + 0.5) / (size + 1), (seen.sum(0) + 1) / (size.sum() + 2)
     errors = (share[0] - share[1]) / np.sqrt(pooled * (1 - pooled) * (1 / np.maximum(size, 1)).sum())
     kept = np.flatnonzero((np.abs(errors) >= significance) & (seen[0] >= 3))
     place = np.full(1 << BITS, -1)
     place[kept] = np.arange(len(kept))
     inside = place[slots] >= 0
-    weights, bias = fit_risk(place[slots[inside]], of[inside], toxic, prior)
+    weights, bias = fit_risk(place[slots[inside]], of[inside], toxic, mixed, prior)
     return ToxicityModel(kept[: len(weights)], weights, bias)

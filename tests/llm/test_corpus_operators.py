@@ -144,6 +144,16 @@ def test_scores_separate_held_out_documents(spark, data_root, query, label, leas
     assert area >= least and rows.score.between(0, 1).all()
 
 
+def test_confirmed_documents_do_not_raise_the_toxic_share(spark):
+    draw = np.random.default_rng(4)
+    toxic = draw.random(4000) < 0.3
+    marks = draw.random((4000, 12)) < np.where(toxic, 0.5, 0.2)[:, None]
+    docs = documents(spark, [" ".join(f"{chr(97 + k)}mark" for k in np.flatnonzero(m)) for m in marks])  # made-up words
+    labels = spark.createDataFrame([(i, int(t)) for i, t in enumerate(toxic)], "doc_id long, toxic int")
+    scores = docs.select(toxicity.fit_toxicity(docs, labels).score(F.col("text")).alias("s")).toPandas().s
+    assert abs(scores.mean() - toxic.mean()) < 0.03
+
+
 def test_models_without_labels_score_every_text(spark):
     docs = documents(spark, ODD)
     labels = spark.createDataFrame([], "doc_id long, toxic int")
