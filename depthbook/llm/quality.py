@@ -138,15 +138,16 @@ def fit_quality(rows: DataFrame, features: int = 384, width: float = 4.0, ridge:
 
     Every fifth row by id calibrates the scores and the others fit them. All
     rows count; only sums over them reach the driver. Rows with a null label
-    are ignored, repeated rows count as often as they occur, and without
-    labelled rows every score is one half.
+    are ignored and repeated rows count as often as they occur. Unless both
+    parts have good and poor rows, nothing can be learnt and every score is
+    exactly one half.
     """
     rows = rows.where("quality is not null").select("statistics", F.col("quality").cast("double").alias("quality"), (F.pmod(F.xxhash64("doc_id"), F.lit(5)) == 0).alias("calibrates"))
     vector = array_to_vector("statistics")
     random = np.random.default_rng(seed)
     start = QualityModel(
         np.zeros(STATISTICS), np.ones(STATISTICS), random.normal(size=(STATISTICS, features)) / width,
-        random.uniform(0, 2 * np.pi, features), np.zeros(features + 1), (np.array([0.0, 1.0]), np.array([0.5, 0.5])),
+        random.uniform(0, 2 * np.pi, features), np.eye(features + 1)[-1], (np.array([0.0, 1.0]), np.array([0.5, 0.5])),
     )
     if rows.isEmpty():
         return start
@@ -168,7 +169,9 @@ def fit_quality(rows: DataFrame, features: int = 384, width: float = 4.0, ridge:
     if not len(equations):
         return start
     system = np.stack(equations.sums.to_numpy())
-    count = max(system[-1, -2], 1)
+    count = system[-1, -2]
+    if not 0 < system[-1, -1] < count:
+        return start
     weights = np.linalg.solve(system[:, :-1] / count + ridge / features * np.eye(features + 1), system[:, -1] / count)
     fitted = QualityModel(start.mean, start.scale, start.directions, start.phases, weights, start.knots)
 
@@ -177,7 +180,7 @@ def fit_quality(rows: DataFrame, features: int = 384, width: float = 4.0, ridge:
         return pd.Series(np.floor(fitted.raw(np.stack(statistics.to_numpy())) * BINS)) if len(statistics) else pd.Series([], dtype="int64")
 
     bins = rows.where("calibrates").groupBy(bin_of("statistics").alias("bin")).agg(F.sum("quality").alias("ones"), F.count("*").alias("count")).toPandas().sort_values("bin")
-    if not len(bins):
+    if not 0 < bins.ones.sum() < bins["count"].sum():
         return start
     knots = isotonic((bins.bin.to_numpy(float) + 0.5) / BINS, bins.ones.to_numpy(float), bins["count"].to_numpy(float))
     return QualityModel(start.mean, start.scale, start.directions, start.phases, weights, knots)

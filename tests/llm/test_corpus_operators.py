@@ -159,7 +159,13 @@ def test_models_without_labels_score_every_text(spark):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert docs.select(toxicity.fit_toxicity(docs, labels).score(F.col("text")).alias("s")).where("s < 0.1").count() == len(ODD)
     model = quality.fit_quality(spark.createDataFrame([], "doc_id long, statistics array<double>, quality int"))
-    assert docs.select(model.score(quality.statistics_of(F.col("text"))).alias("s")).where("s between 0 and 1").count() == len(ODD)
+    assert docs.select(model.score(quality.statistics_of(F.col("text"))).alias("s")).where("s = 0.5").count() == len(ODD)
+
+
+@pytest.mark.parametrize("labelled", [[], [(3, 0, 0)], [(i, 0, 0) for i in range(9)]])
+def test_quality_stage_keeps_everything_when_nothing_can_be_learnt(spark, scratch, labelled):
+    spark.createDataFrame(labelled, "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    assert corpus_pipeline.drop_poor(spark, documents(spark, ODD), scratch).count() == len(ODD)
 
 
 def test_pipeline_stages_keep_the_columns(spark, data_root):
