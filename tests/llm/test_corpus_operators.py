@@ -135,6 +135,17 @@ def test_personal_data_is_found_and_redacted(spark):
     assert rows[0][0] == "Mail [email] or [phone], host [ip] not 999.1.1.1, card [card]." and [r[0] for r in rows[1:]] == [None, "", "nothing here"]
 
 
+def test_loosely_written_personal_data_is_found(spark):
+    draw = np.random.default_rng(5)
+    digits = lambda n: "".join(map(str, draw.integers(0, 10, n)))
+    name = lambda: "".join(draw.choice(list("abcdefghij"), 6))
+    # Made-up addresses and numbers; orders and dates are no personal data.
+    texts = [f"Write to {name()}@{name()}.example, call +1 555 {digits(3)} {digits(4)}, order 7{digits(19)}, due 2024-0{draw.integers(1, 10)}-1{draw.integers(10)}." for _ in range(600)]
+    model = personal.fit_trees(documents(spark, texts))
+    text = "Write to jo (at) mail.example, call 1 555 010 0199, order 71234567890123456789, due 2024-03-15. Thanks"
+    assert [(k, text[a:b]) for k, a, b in model.spans(text)[1]] == [("email", "jo (at) mail.example"), ("phone", "1 555 010 0199")]
+
+
 @pytest.mark.parametrize("query, label, least", [(queries.quality_scores, "quality", 0.98), (queries.toxicity_scores, "toxic", 0.9)])
 def test_scores_separate_held_out_documents(spark, data_root, query, label, least):
     folder = f"{data_root}/sf0.1"
