@@ -25,13 +25,13 @@ ship_by_value(__name__)
 
 #: Words are told apart by this many bits of their hash.
 BITS = 20
-#: Bytes of a word that count: inflected forms share their beginning.
+#: Characters of a word that count: inflected forms share their beginning.
 STEM = 6
 
 
 def word_slots(texts) -> tuple[np.ndarray, np.ndarray]:
     """The distinct word slots of each text in a row, and the number of each text."""
-    hashes, offsets = word_hashes(*text_bytes(texts), ends=NOT_LETTERS, first_bytes=STEM)
+    hashes, offsets = word_hashes(*text_bytes(texts), ends=NOT_LETTERS, stem=STEM)
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
     both = np.unique((text.astype(np.int64) << BITS) | (hashes >> np.uint64(64 - BITS)).astype(np.int64))
     return both & ((1 << BITS) - 1), both >> BITS

@@ -57,10 +57,43 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, ends: np.ndarray = WHITE_SPACE, first_bytes: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+def unspaced(part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the characters from U+0800 on, whose scripts mostly put no spaces between words.
+
+    Vietnamese letters and accented Greek ones (U+1E00 to U+1FFF) are left out.
+    """
+    starts = np.flatnonzero(part >= 0xE0)
+    starts = starts[(part[starts] != 0xE1) | (part[starts + 1] < 0xB8)]
+    return starts, starts + 3 + (part[starts] >= 0xF0)
+
+
+def stem_ends(part: np.ndarray, first: np.ndarray, last: np.ndarray, single: np.ndarray, border: np.ndarray, stem: int) -> np.ndarray:
+    """Where the hashed piece of each word ends.
+
+    Words end after ``stem`` characters. Those that start at ``single`` are one
+    character of a script without spaces; they take in the next ones of their
+    run, up to two characters in all, or four below U+2000, where alphabets lie.
+    No piece crosses a ``border``.
+    """
+    begins = (part & 0xC0) != 0x80
+    at, number = np.append(np.flatnonzero(begins), len(part)), np.cumsum(begins)
+    ends = np.minimum(last, at[np.minimum(number[first] - 1 + stem, len(at) - 1)])
+    if len(single):
+        words = np.searchsorted(first, single)
+        alone = np.ones(len(words), bool)  # no neighbour of the same run follows
+        alone[:-1] = (last[words[:-1]] != single[1:]) | border[single[1:]]
+        run_ends = np.flatnonzero(alone)
+        run_end = run_ends[np.searchsorted(run_ends, np.arange(len(words)))]
+        reach = np.arange(len(words)) + np.where(part[single] < 0xE2, 3, 1)
+        ends[words] = last[words[np.minimum(reach, run_end)]]
+    return ends
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray, ends: np.ndarray = WHITE_SPACE, stem: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words, A-Z lower-cased, and the n+1 offsets of each text's words.
 
-    ``first_bytes`` hashes only the beginning of each word.
+    ``stem`` hashes only so many characters of each word, and short overlapping
+    pieces of the whole run where a script puts no spaces between words.
     """
     powered, inverse = powers(BASE, 0), powers(BASE_INVERSE, 0)
     hashes, starts, at = [], [], 0
@@ -75,10 +108,13 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, ends: np.ndarray = WHITE_
         cut[[0, -1]] = True
         texts = offsets[np.searchsorted(offsets, at) : np.searchsorted(offsets, stop)] - at
         cut[texts] = True
+        if stem:
+            border, (single, after) = cut.copy(), unspaced(part)
+            cut[single] = cut[after] = True
         first = np.flatnonzero(inner & (cut[:-1] | np.concatenate([[True], ~inner[:-1]])))
         last = np.flatnonzero(inner & (cut[1:] | np.concatenate([~inner[1:], [True]]))) + 1
-        if first_bytes:
-            last = np.minimum(last, first + first_bytes)
+        if stem:
+            last = stem_ends(part, first, last, single, border, stem)
         if len(part) > len(powered):
             powered, inverse = powers(BASE, len(part)), powers(BASE_INVERSE, len(part))
         with np.errstate(over="ignore"):

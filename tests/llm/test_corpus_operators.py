@@ -4,6 +4,7 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -155,6 +156,17 @@ def test_scores_separate_held_out_documents(spark, data_root, query, label, leas
     assert area >= least and rows.score.between(0, 1).all()
 
 
+def test_toxicity_sees_whole_texts_in_every_script():
+    slots = lambda text: set(toxicity.word_slots(pa.array([text]))[0])
+    assert len(slots("今天天气很好")) == 6 and slots("今天天气很好") & slots("很好") == slots("很好")
+    assert slots("วันนี้อากาศดี") != slots("วันนี้อากาศร้อน") and len(slots("かな") | slots("かな漢")) == 4
+    assert slots("переводчик") == slots("переводы") != slots("перерыв")
+    assert slots("người") == slots("Người") and len(slots("người")) == 1
+    assert slots("running, runninh") == slots("runnin") and len(slots("a漢b")) == 3
+    rows = toxicity.word_slots(pa.array(["漢", "字", None, "漢字"]))
+    assert rows[1].tolist() == [0, 1, 3, 3] and rows[0][1] in rows[0][2:]
+
+
 def test_confirmed_documents_do_not_raise_the_toxic_share(spark):
     draw = np.random.default_rng(4)
     toxic = draw.random(4000) < 0.3
