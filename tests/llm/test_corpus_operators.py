@@ -108,6 +108,14 @@ def test_shards_stay_within_their_limit(spark):
     assert sharding.shard(documents(spark, []), 10).count() == 0
 
 
+@pytest.mark.parametrize("texts", [["x" * 10] * 401 + ["y" * 8000] * 2, ["x" * (i % 90) for i in range(910)], ["x" * 100] * 30])
+def test_only_shards_over_their_limit_are_split(spark, texts):
+    rows = sharding.shard(documents(spark, texts), 4000).toPandas()
+    assert sorted(rows.doc_id) == list(range(len(texts)))
+    for parent in {name[:-1] for name in rows.shard if name}:
+        assert rows.n_bytes[rows.shard.str.startswith(parent)].sum() > 4000
+
+
 def test_only_the_longest_snapshot_of_a_chat_is_rendered(spark):
     chat = [("user", "hi"), ("assistant", "hello"), ("user", None), (None, "bye")]
     logged = {1: chat[:2], 2: chat[:3], 3: chat, 4: chat, 5: [("user", "hi"), ("assistant", "no")]}
