@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depthbook.llm import bytepairs, conversations, embeddings, fingerprints, jaccard, packing, personal, quality, sharding, toxicity
+from depthbook.llm import bytepairs, conversations, embeddings, fingerprints, jaccard, packing, personal, quality, search, sharding, subwords, toxicity, whitening
 from depthbook.llm.common import cut_lineage, fold, following, read_table
 
 #: A score from which a document counts as one of the class.
@@ -109,3 +109,24 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     kinds = F.col("found.sure.kind")
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal.KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(F.col("found.sure")).cast("binary"), 256).alias("base_sha256"), listed(F.col("found.spans")).alias("spans"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, to find where its text has leaked."""
+    return search.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def piece_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token counts and digests of every document, encoded into pieces and decoded again."""
+    model = subwords.load_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoded = subwords.encode(read_table(spark, tables_dir, "documents").select("doc_id", "text"), model)
+    decoded = subwords.decode(encoded.drop("text"), model)
+    return decoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the four leading components, whitened."""
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings"))
