@@ -4,13 +4,17 @@
     python -m depthbook ingest-messages  --messages PATH --ticks PATH --quarantine PATH
     python -m depthbook refresh  --ticks PATH --rollups PATH [--as-of ISO] [--lookback-minutes 1]
     python -m depthbook backfill --ticks PATH --rollups PATH [--as-of ISO] [--purged-before ISO]
-    python -m depthbook purge    --ticks PATH --rollups PATH [--as-of ISO]
+    python -m depthbook create-tables --database NAME --folder PATH
+    python -m depthbook purge    --database NAME [--as-of ISO]
     python -m depthbook stream-ticks   --landing PATH --ticks PATH --quarantine PATH --checkpoint PATH
     python -m depthbook stream-rollups --landing PATH --rollups PATH --checkpoint PATH
     python -m depthbook stream-changes --ticks-landing PATH --out PATH --checkpoint PATH
 
 Jobs run once and exit; streams run until stopped (or, with --catch-up, until
 the files available now are consumed). ``--as-of`` defaults to the current time.
+A purge removes partitions through Spark's catalogue, so its tables are created
+first, in a catalogue that outlives the session; the other commands then take
+the paths ``<folder>/ticks`` and ``<folder>/minute_rollups``.
 """
 
 from __future__ import annotations
@@ -23,6 +27,7 @@ from pyspark.sql import SparkSession
 
 from depthbook import schemas
 from depthbook.plans import jobs as J
+from depthbook.plans import tables as TB
 from depthbook.sources import tables as io
 from depthbook.streaming import changes as CH
 from depthbook.streaming import rollups as SR
@@ -56,7 +61,8 @@ def build_parser() -> argparse.ArgumentParser:
     backfill.add_argument("--as-of")
     backfill.add_argument("--lookback-minutes", type=int, default=60)
     backfill.add_argument("--purged-before")
-    add("purge", "ticks", "rollups").add_argument("--as-of")
+    add("create-tables", "database", "folder")
+    add("purge", "database").add_argument("--as-of")
     for name, options in (
         ("stream-ticks", ("landing", "ticks", "quarantine", "checkpoint")),
         ("stream-rollups", ("landing", "rollups", "checkpoint")),
@@ -84,10 +90,10 @@ def run(spark: SparkSession, argv: list[str] | argparse.Namespace) -> object:
             spark, args.ticks, args.rollups, _instant(args.as_of), dt.timedelta(minutes=args.lookback_minutes), purged
         )
     elif c == "purge":
-        return J.retention_purge(
-            spark, args.ticks, args.rollups, _instant(args.as_of), tick_schema=schemas.TICKS,
-            tick_partitions=("hour", "batch"),
-        )
+        return J.retention_purge(spark, f"{args.database}.ticks", f"{args.database}.minute_rollups", _instant(args.as_of))
+    elif c == "create-tables":
+        for name in ("ticks", "minute_rollups"):
+            TB.create_table(spark, args.database, args.folder, name)
     else:
         trigger = CATCH_UP if args.catch_up else LIVE_TRIGGER
         if c in ("stream-ticks", "stream-rollups"):

@@ -18,21 +18,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depthbook import schemas
+from depthbook.functions import book as B
 from depthbook.functions import levels as L
 from depthbook.operators import arrivals as AR
+from depthbook.operators import costs as C
 from depthbook.operators import depth as D
 from depthbook.operators import exports as E
 from depthbook.operators import health as H
 from depthbook.operators import lookups as LK
+from depthbook.operators import moves as M
 from depthbook.operators import quality as QL
 from depthbook.operators import retention as RT
 from depthbook.operators import rollups as R
 from depthbook.operators import snapshots as S
+from depthbook.operators import studies as SD
 from depthbook.operators import subscribers as SB
 from depthbook.operators import ticks as K
+from depthbook.plans import catch_up as CU
 from depthbook.plans import jobs as J
 from depthbook.plans import tables as TB
-from depthbook.session import cut_lineage, new_run_folder
+from depthbook.session import cut_lineage, new_database, new_run_folder
 from depthbook.sources import feed
 from depthbook.sources import tables as io
 from depthbook.streaming import changes as CH
@@ -47,6 +52,10 @@ RETENTION_AS_OF = dt.datetime(2026, 3, 2, 0, 0, 30, tzinfo=UTC)
 HEALTH_AS_OF = dt.datetime(2026, 3, 2, 0, 0, 3, tzinfo=UTC)
 WATCH_AS_OF = dt.datetime(2026, 3, 2, 3, 0, 0, tzinfo=UTC)
 BACKFILL_PURGED_BEFORE = dt.datetime(2026, 3, 1, 23, 0, 30, tzinfo=UTC)
+CATCH_UP_AS_OF = dt.datetime(2026, 3, 2, 6, 0, 0, tzinfo=UTC)
+CATCH_UP_PURGED_BEFORE = dt.datetime(2026, 3, 1, 21, 0, 0, tzinfo=UTC)
+# Ticks before this time teach the move model; later ones are scored.
+MOVE_SPLIT = dt.datetime(2026, 3, 1, 23, 0, 0, tzinfo=UTC)
 REPLAY_START = dt.datetime(2026, 3, 2, 0, 0, 0, tzinfo=UTC)
 # Symbols of the sample selections.
 SELECTED_SYMBOLS = ["QXRZ/USD", "ZNBK/USD"]
@@ -401,11 +410,28 @@ def backfill_rollups(
 def retention_purge(spark: SparkSession, tables_dir: str, as_of: dt.datetime = RETENTION_AS_OF) -> DataFrame:
     """Kept and removed counts of both tables after the retention job, which rewrites them."""
     run = new_run_folder(spark, "retention_purge")
-    ticks_path, rollups_path = f"{run}/tick_log", f"{run}/minute_rollups"
+    database = new_database(run)
+    ticks_path, rollups_path = (TB.create_table(spark, database, run, name) for name in ("tick_log", "minute_rollups"))
     ticks = _tick_log(spark, tables_dir).withColumn("hour", TB.hour_of("timestamp"))
-    ticks.sortWithinPartitions("hour", "symbol", "timestamp").write.partitionBy("hour").parquet(ticks_path)
+    ticks.sortWithinPartitions("hour", "symbol", "timestamp").write.mode("append").partitionBy("hour").parquet(ticks_path)
     TB.write_rollup_table(_stored_rollups(spark, tables_dir), rollups_path)
-    return J.retention_purge(spark, ticks_path, rollups_path, as_of)
+    return J.retention_purge(spark, f"{database}.tick_log", f"{database}.minute_rollups", as_of)
+
+
+def catch_up_tables(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: dt.datetime = CATCH_UP_AS_OF,
+    purged_before: dt.datetime = CATCH_UP_PURGED_BEFORE,
+) -> DataFrame:
+    """The rollup table after both feeds were landed, rolled up and expired in one maintenance job."""
+    run = new_run_folder(spark, "catch_up_tables")
+    store = CU.create_store(spark, new_database(run), run)
+    legacy = _decoded_tick_log(spark, tables_dir)
+    TB.append_ticks(legacy, store.ticks, "legacy-import", source="legacy")
+    TB.write_rollup_table(_stored_rollups(spark, tables_dir), store.rollups)
+    CU.catch_up(spark, store, _path(tables_dir, "book_snapshots"), _path(tables_dir, "book_messages"), as_of, purged_before)
+    return TB.read_rollup_table(spark, store.rollups)
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -428,6 +454,43 @@ def rollup_refresh_replay(spark: SparkSession, tables_dir: str, start: dt.dateti
     return AR.rollup_refresh_replay(snapshot_ticks(spark, tables_dir, with_received_at=True), start)
 
 
+# ---- price studies ----------------------------------------------------------------------
+
+
+def _priced(books: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Accepted ticks of ``books`` with their unrounded mid-price, without levels."""
+    exact = B.mid_price(B.level_price("bids"), B.level_price("asks"))
+    ticks = K.evaluate_books(books.withColumn("exact", exact), extra=["exact"], dedupe=dedupe)
+    return ticks.filter(F.col("reject_reason").isNull()).select("id", "symbol", "timestamp", F.col("exact").alias("mid_price"))
+
+
+def cross_check_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol, the ticks of both feed handlers and how far their mid-prices lie apart at one moment."""
+    # Saved once: the parse would be repeated for every column taken from it, and
+    # the snapshot ticks for the counts and the matching.
+    messages = J.books_from_messages(cut_lineage(feed.parse_feed_messages(_messages(spark, tables_dir))))
+    snapshot_ticks = cut_lineage(_priced(K.books_from_snapshots(_snapshots(spark, tables_dir))))
+    return SD.cross_check_feeds(snapshot_ticks, _priced(messages, dedupe=False))
+
+
+def pressure_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each symbol's price moved within a minute after buy and after sell pressure."""
+    return SD.pressure_outcomes(_tick_log(spark, tables_dir))
+
+
+def market_order_cost(spark: SparkSession, tables_dir: str, value: float = C.ORDER_VALUE) -> DataFrame:
+    """What an order of fixed value pays beyond the best price, over every landed book."""
+    return C.market_order_cost(_snapshots(spark, tables_dir), value)
+
+
+def predict_next_move(spark: SparkSession, tables_dir: str, split: dt.datetime = MOVE_SPLIT) -> DataFrame:
+    """Probability that the next mid-price is higher, for every stored tick from ``split`` on,
+    from a model learnt from the ticks before it."""
+    model = f"{new_run_folder(spark, "predict_next_move")}/model"
+    M.learn_next_move(_tick_log(spark, tables_dir), model, split)
+    return M.score_next_move(_tick_log(spark, tables_dir), model, split)
+
+
 # ---- ingest jobs ----------------------------------------------------------------------
 
 

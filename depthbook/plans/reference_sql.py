@@ -387,3 +387,44 @@ WITH counts AS (
 SELECT c.symbol, coalesce(m.base, c.text) AS canonical, c.snapshots,
        c.symbol <> coalesce(m.base, c.text) AS is_variant
 FROM counts c LEFT JOIN matched m ON m.symbol = c.symbol"""
+
+
+# Each tick's outcome is the newest tick of its symbol in the minute after it.
+PRESSURE_OUTCOMES_SQL = """
+WITH outcomes AS (
+    SELECT t.id, t.symbol, CASE WHEN t.imbalance >= 0 THEN 'buy' ELSE 'sell' END AS side,
+           arg_max(n.mid_price, (n."timestamp", n.id)) - t.mid_price AS change
+    FROM tick_log t LEFT JOIN tick_log n
+      ON n.symbol = t.symbol AND n."timestamp" > t."timestamp" AND n."timestamp" <= t."timestamp" + INTERVAL 1 MINUTE
+    GROUP BY t.id, t.symbol, t.imbalance, t.mid_price
+), counted AS (
+    SELECT symbol, side, count(*) AS ticks, count(*) FILTER (change > 0) AS rose, count(*) FILTER (change < 0) AS fell,
+           count(*) FILTER (change = 0) AS unchanged, CAST(sum(change) * 100000000 AS HUGEINT) AS units, count(change) AS n
+    FROM outcomes GROUP BY symbol, side
+)
+SELECT symbol, side, ticks, rose, fell, unchanged,
+       CASE WHEN n > 0 THEN CAST(CAST(sign(units) * ((abs(units) * 2 + n) // (2 * n)) AS DECIMAL(28, 0)) * 0.00000001 AS DECIMAL(20, 8)) END AS avg_change
+FROM counted"""
+
+# Sound levels of each side from the best price on, with the value taken before each.
+MARKET_ORDER_COST_SQL = """
+WITH books AS (
+    SELECT DISTINCT snapshot_id, symbol, bids, asks FROM book_snapshots
+), levels AS (
+    SELECT snapshot_id, 'buy' AS side, unnest(asks) AS level, 1 AS direction FROM books
+    UNION ALL SELECT snapshot_id, 'sell', unnest(bids), -1 FROM books
+), sound AS (
+    SELECT snapshot_id, side, level[1] AS price, level[2] AS volume, direction FROM levels
+    WHERE level[1] > 0 AND level[2] > 0 AND isfinite(level[1]) AND isfinite(level[2])
+), eaten AS (
+    SELECT *, coalesce(sum(price * volume) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before,
+           first_value(price) OVER w AS best
+    FROM sound WINDOW w AS (PARTITION BY snapshot_id, side ORDER BY price * direction, volume)
+), ratios AS (
+    SELECT snapshot_id, side, 50000 / sum(least(volume, (50000 - before) / price)) / any_value(best) AS ratio
+    FROM eaten WHERE before < 50000 GROUP BY snapshot_id, side HAVING sum(price * volume) >= 50000
+)
+SELECT b.symbol, s.side, count(*) AS books, count(ratio) AS filled, avg(ratio) AS avg_ratio,
+       CASE s.side WHEN 'buy' THEN max(ratio) ELSE min(ratio) END AS worst_ratio
+FROM books b CROSS JOIN (VALUES ('buy'), ('sell')) s(side) LEFT JOIN ratios r ON r.snapshot_id = b.snapshot_id AND r.side = s.side
+GROUP BY b.symbol, s.side"""

@@ -56,6 +56,11 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def new_database(folder: str) -> str:
+    """A database name for the tables of one run, after its fresh folder."""
+    return folder.rpartition("/")[2].replace("-", "_")
+
+
 def ship_by_value(module_name: str) -> None:
     """Serialise the functions of ``module_name`` by value when Spark sends them
     to executors, so Python workers need not import this package: only pandas,

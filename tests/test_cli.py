@@ -9,14 +9,15 @@ from tests.compare import multiset
 
 def test_cli_jobs_end_to_end(spark, data_root, scratch):
     tables = os.path.join(data_root, "sf0.01")
-    ticks, quarantine, rollups = f"{scratch}/ticks", f"{scratch}/q", f"{scratch}/rollups"
+    ticks, quarantine, rollups = f"{scratch}/ticks", f"{scratch}/q", f"{scratch}/minute_rollups"
+    cli.run(spark, ["create-tables", "--database", "cli_test", "--folder", scratch])
     cli.run(spark, ["ingest-snapshots", "--snapshots", f"{tables}/book_snapshots.parquet",
                     "--ticks", ticks, "--quarantine", quarantine])
     assert multiset(TB.read_tick_table(spark, ticks)) == multiset(Q.compute_ticks(spark, tables))
     cli.run(spark, ["backfill", "--ticks", ticks, "--rollups", rollups, "--as-of", "2026-03-02T06:00:00",
                     "--lookback-minutes", "400"])
     assert multiset(TB.read_rollup_table(spark, rollups)) == multiset(Q.minute_rollups_from_snapshots(spark, tables))
-    report = cli.run(spark, ["purge", "--ticks", ticks, "--rollups", rollups, "--as-of", "2026-03-02T06:00:00"])
+    report = cli.run(spark, ["purge", "--database", "cli_test", "--as-of", "2026-03-02T06:00:00"])
     counts = {r["table_name"]: (r["kept"], r["removed"]) for r in report.collect()}
     kept = TB.read_tick_table(spark, ticks).count()
     assert counts["tick_log"][0] == kept and sum(counts["tick_log"]) == Q.compute_ticks(spark, tables).count()

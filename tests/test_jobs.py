@@ -99,14 +99,17 @@ def test_retention_purge(spark, tables, scratch):
     kept_rollups = RT.expire_rollups(stored, AS_OF).count()
     assert report["tick_log"] == (kept_ticks, ticks.count() - kept_ticks)
     assert report["minute_rollups"] == (kept_rollups, stored.count() - kept_rollups)
-    ticks_path, rollups_path = f"{scratch}/t", f"{scratch}/r"
-    ticks.withColumn("hour", TB.hour_of("timestamp")).write.partitionBy("hour").parquet(ticks_path)
+    database = f"purge_{os.path.basename(tables).replace('.', '_')}"
+    ticks_path, rollups_path = (TB.create_table(spark, database, scratch, name) for name in ("tick_log", "minute_rollups"))
+    ticks.withColumn("hour", TB.hour_of("timestamp")).write.mode("append").partitionBy("hour").parquet(ticks_path)
     TB.write_rollup_table(stored, rollups_path)
-    J.retention_purge(spark, ticks_path, rollups_path, AS_OF)
-    again = {r["table_name"]: r["removed"] for r in J.retention_purge(spark, ticks_path, rollups_path, AS_OF).collect()}
-    assert again == {"tick_log": 0, "minute_rollups": 0}
-    left = io.read_parquet(spark, ticks_path, schemas.TICK_LOG).filter("timestamp is not null")
-    assert same(left, RT.expire_ticks(ticks, AS_OF))
+    purge = lambda: J.retention_purge(spark, f"{database}.tick_log", f"{database}.minute_rollups", AS_OF)
+    purge()
+    assert {r["removed"] for r in purge().collect()} == {0}
+    assert same(io.read_parquet(spark, ticks_path, schemas.TICK_LOG), RT.expire_ticks(ticks, AS_OF))
+    assert same(TB.read_rollup_table(spark, rollups_path), RT.expire_rollups(stored, AS_OF).select(*schemas.ROLLUP_COLUMNS))
+    for path, first in ((ticks_path, "hour=2026-03-01T23"), (rollups_path, "hour=2026-03-01T00")):
+        assert min(f for f in os.listdir(path) if f.startswith("hour=")) >= first
 
 
 def test_read_books_json_and_parquet_agree(spark, tables, scratch):
@@ -148,19 +151,18 @@ def test_read_table_kinds(spark, scratch):
 def test_purge_rewrites_only_boundary_partitions(spark, scratch):
     from tests import golden
 
-    ticks = K.compute_ticks(golden.books_df(spark))
-    path = f"{scratch}/ticks"
-    ticks.withColumn("hour", TB.hour_of("timestamp")).write.partitionBy("hour").parquet(path)
-    before = {f for f in os.listdir(f"{path}/hour=2024-01-01T00")}
+    path = TB.create_table(spark, "boundary_test", scratch, "ticks")
+    TB.append_ticks(K.compute_ticks(golden.books_df(spark)), path, "golden")
+    folder = f"{path}/hour=2024-01-01T00/batch=golden"
+    before = set(os.listdir(folder))
     # cutoff inside the only hour: dynamic rewrite of that hour
-    kept, removed = TB.purge_before(spark, path, schemas.TICKS, "timestamp", golden.at(0, 1, 0), ["hour"])
-    assert (kept, removed) == (4, 6)
-    left = sorted(r["id"] for r in io.read_parquet(spark, path, schemas.TICKS).collect())
-    assert left == [4, 7, 8, 12]
-    assert {f for f in os.listdir(f"{path}/hour=2024-01-01T00")} != before
-    # cutoff after every tick: the hour expires whole and keeps one row of nulls
-    assert TB.purge_before(spark, path, schemas.TICKS, "timestamp", golden.at(1, 0, 0), ["hour"]) == (0, 4)
-    assert [r["id"] for r in io.read_parquet(spark, path, schemas.TICKS).collect()] == [None]
+    assert TB.purge_table(spark, "boundary_test.ticks", "timestamp", golden.at(0, 1, 0)) == (4, 6)
+    assert sorted(r["id"] for r in TB.read_tick_table(spark, path).collect()) == [4, 7, 8, 12]
+    assert set(os.listdir(folder)) != before
+    # cutoff after every tick: the hour goes whole
+    assert TB.purge_table(spark, "boundary_test.ticks", "timestamp", golden.at(1, 0, 0)) == (0, 4)
+    assert not [f for f in os.listdir(path) if f.startswith("hour=")]
+    assert TB.read_table(spark, path, "ticks").count() == 0
 
 
 def test_landing_the_same_batch_twice_adds_nothing(spark, tables, scratch):
