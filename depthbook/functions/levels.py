@@ -28,9 +28,15 @@ def decode(text: Column | str) -> Column:
     Order, extra elements and JSON nulls are kept. Null text, and text that is
     not an array of arrays of numbers and nulls (numbers written as strings
     included), gives null.
+
+    The text is parsed once, as a field of an object with an end mark behind it.
+    Level lists hold no quotes, so only text that is one whole value lets the
+    parser reach the mark.
     """
-    levels = F.from_json(col(text), LEVELS_DDL, {"allowNonNumericNumbers": "false"})
-    return F.when(is_one_value(text), levels)
+    text = col(text)
+    strict = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
+    parsed = F.from_json(F.concat(F.lit('{"levels":'), text, F.lit(',"end":1}')), f"struct<levels {LEVELS_DDL}, end int>", strict)
+    return F.when(~F.contains(text, F.lit('"')), F.transform(F.array(parsed), lambda p: F.when(p["end"] == 1, p["levels"]))[0])
 
 
 def encode(levels: Column | str) -> Column:

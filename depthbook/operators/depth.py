@@ -25,11 +25,13 @@ def depth_profile(ticks: DataFrame) -> DataFrame:
     ``ticks`` carries ``id``, ``symbol`` and level arrays. A tick with a null or
     empty side gives no rows at all.
     """
-    two_sided = ticks.filter(B.is_present("bids") & B.is_present("asks"))
     points = F.concat(
         F.transform(L.cumulative_points(L.sort_bids("bids")), lambda p: p.withField("side", F.lit("bid"))),
         F.transform(L.cumulative_points(L.sort_asks("asks")), lambda p: p.withField("side", F.lit("ask"))),
     )
-    return two_sided.select("id", "symbol", F.inline(points)).select(
+    # A filter on the sides, also the one that Spark derives from a plain inline,
+    # would decode them a second time.
+    two_sided = F.when(B.is_present("bids") & B.is_present("asks"), points)
+    return ticks.select("id", "symbol", F.inline_outer(two_sided)).filter("side is not null").select(
         "id", "symbol", "side", "level", "price", "volume", "cum_volume"
     )

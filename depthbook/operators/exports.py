@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from depthbook import schemas
 from depthbook.functions import formatting as X
@@ -24,19 +25,20 @@ def decode_levels(ticks: DataFrame) -> DataFrame:
     return ticks.select("id", L.decode("bids").alias("bids"), L.decode("asks").alias("asks"))
 
 
-def encode_payloads(ticks: DataFrame) -> DataFrame:
-    """One live-feed message per tick, keyed by symbol outside the body.
+def encode_payloads(ticks: DataFrame, *keep: str) -> DataFrame:
+    """One live-feed message per tick, keyed by symbol outside the body, with the columns to ``keep``.
 
-    The body holds the ISO time, the six metrics as numbers and both sides; a
-    side that does not decode is sent as null.
+    The body holds the ISO time, the six metrics as numbers and both sides,
+    which may be level arrays or their JSON text; a side that does not decode is
+    sent as null.
     """
+    text = {f.name for f in ticks.schema.fields if isinstance(f.dataType, T.StringType)}
     body = F.struct(
         X.iso_micros("timestamp").alias("timestamp"),
         *[X.nearest_double(m).alias(m) for m in METRICS],
-        L.decode("bids").alias("bids"),
-        L.decode("asks").alias("asks"),
+        *[(L.decode(side) if side in text else F.col(side)).alias(side) for side in ("bids", "asks")],
     )
-    return ticks.select("id", "symbol", F.to_json(body, _KEEP_NULLS).alias("payload"))
+    return ticks.select("id", "symbol", *keep, F.to_json(body, _KEEP_NULLS).alias("payload"))
 
 
 def tick_report(ticks: DataFrame) -> DataFrame:

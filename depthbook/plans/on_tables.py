@@ -551,7 +551,7 @@ def live_tick_broadcast(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_folder(spark, "live_tick_broadcast")
     out = f"{run}/sent"
     query = CH.live_tick_broadcast(
-        _tick_log_stream(spark, tables_dir), _subscriptions(spark, tables_dir), out, f"{run}/checkpoint", CATCH_UP
+        _tick_log_stream(spark, tables_dir), lambda: _subscriptions(spark, tables_dir), out, f"{run}/checkpoint", CATCH_UP
     )
     _drain(query)
     return io.read_parquet(spark, out, schemas.SENT).select(*schemas.SENT.fieldNames())

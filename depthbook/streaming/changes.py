@@ -18,10 +18,10 @@ On top of the feed:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -96,27 +96,62 @@ def _overwrite(df: DataFrame, path: str, *partitions: str) -> None:
     )
 
 
+BOARD = T.StructType([
+    T.StructField("symbol", T.StringType()), T.StructField("id", T.LongType()),
+    T.StructField("timestamp", T.TimestampType()), T.StructField("payload", T.StringType()),
+])
+WATCHERS = T.StructType([T.StructField("subscriber_id", T.LongType()), T.StructField("symbol", T.StringType())])
+
+
+def _before_batch(spark: SparkSession, path: str, schema: T.StructType, batch_id: int) -> DataFrame:
+    """What the micro-batch before ``batch_id`` left at ``path``."""
+    kept = read_parquet(spark, path, T.StructType([*schema.fields, T.StructField("slot", T.IntegerType()), T.StructField("batch", T.LongType())]))
+    return kept.filter((F.col("slot") == (batch_id + 1) % 2) & (F.col("batch") == batch_id - 1)).select(*schema.fieldNames())
+
+
+def _after_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Keep ``rows`` for the next micro-batch, beside what this one started from."""
+    _overwrite(rows.withColumn("slot", F.lit(batch_id % 2)).withColumn("batch", F.lit(batch_id).cast("long")), path, "slot", "batch")
+
+
 def live_tick_broadcast(
     ticks: DataFrame,
-    subscriptions: DataFrame,
+    subscriptions: DataFrame | Callable[[], DataFrame],
     out_path: str,
     checkpoint: str,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Send every change-feed emission to the subscribers of its symbol.
 
-    ``ticks`` is a stream of stored legacy ticks; ``subscriptions`` a table.
+    ``ticks`` is a stream of stored ticks, with levels as arrays or JSON text.
+    ``subscriptions`` is a table, or a function that reads it: each micro-batch
+    calls it again, so clients may come and go while the feed runs. A client new
+    to a symbol at the time of the newest tick gets the symbol's newest tick at
+    once, also after a pause: who does not watch any more is forgotten.
+
     Each micro-batch writes rows (subscriber_id, symbol, id, payload) under the
-    stream's id and its batch id, replacing them if the batch runs again.
+    stream's id and its batch id, replacing them if the batch runs again. The
+    newest ticks and the watchers lie beside the query's checkpoint.
     """
     changes = latest_change_stream(ticks)
+    read_subscriptions = subscriptions if callable(subscriptions) else lambda: subscriptions
+    board_path, watchers_path = f"{checkpoint}/newest_ticks", f"{checkpoint}/watchers"
 
     def send(batch: DataFrame, batch_id: int) -> None:
-        routed = SB.route_to_subscribers(batch, subscriptions)
-        payloads = E.encode_payloads(batch).select("id", "payload")
-        out = routed.join(payloads, on="id").select("subscriber_id", "symbol", "id", "payload")
+        spark, current = batch.sparkSession, read_subscriptions()
+        emitted = cut_lineage(E.encode_payloads(batch, "timestamp").select(*BOARD.fieldNames()))
+        known = _before_batch(spark, board_path, BOARD, batch_id)
+        board = cut_lineage(LK.latest_per_symbol(known.union(emitted)))
+        now = board.select(F.max("timestamp")).scalar()
+        watching = cut_lineage(current.filter(SB.open_at(now)).select(*WATCHERS.fieldNames()).distinct())
+        newcomers = watching.join(_before_batch(spark, watchers_path, WATCHERS, batch_id), WATCHERS.fieldNames(), "left_anti")
+        greeted = newcomers.join(known.select("symbol"), "symbol", "left_semi").join(board.select("symbol", "id"), "symbol")
+        routed = SB.route_to_subscribers(emitted, current).unionByName(greeted).distinct()
+        out = routed.join(board.select("symbol", "id", "payload"), ["symbol", "id"]).select("subscriber_id", "symbol", "id", "payload")
         out = out.withColumn("stream", F.lit(stream_id(batch))).withColumn("batch", F.lit(batch_id))
         _overwrite(out, out_path, "stream", "batch")
+        _after_batch(board, board_path, batch_id)
+        _after_batch(watching, watchers_path, batch_id)
 
     return start(changes.writeStream.foreachBatch(send), checkpoint, trigger)
 

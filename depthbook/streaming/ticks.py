@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from depthbook.operators import ticks as K
-from depthbook.plans import tables as TB
+from depthbook.plans import jobs as J
 from depthbook.streaming.triggers import start, stream_id
 
 
@@ -32,7 +31,6 @@ def stream_ticks(
     """Start the ingest stream over a streaming DataFrame of landed snapshots."""
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        evaluated = K.evaluate_books(K.books_from_snapshots(batch), extra=["received_at"])
-        TB.land_evaluated(evaluated, ticks_path, quarantine_path, batch_label(name, stream_id(batch), batch_id))
+        J.land_snapshots(batch, ticks_path, quarantine_path, batch_label(name, stream_id(batch), batch_id))
 
     return start(snapshots.writeStream.foreachBatch(land), checkpoint, trigger)

@@ -116,7 +116,7 @@ def test_read_books_json_and_parquet_agree(spark, tables, scratch):
     parquet = io.read_books(spark, f"{tables}/book_snapshots.parquet")
     parquet.write.option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(f"{scratch}/json")
     from_json = io.read_books(spark, f"{scratch}/json", format="json")
-    assert same(from_json, parquet)
+    assert same(from_json.drop(io.DAMAGED), parquet) and not any(r["damaged"] for r in from_json.collect())
     assert io.read_books(spark, f"{scratch}/missing", format="json").count() == 0
     assert io.read_books(spark, f"{scratch}/missing").count() == 0
 

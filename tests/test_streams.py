@@ -12,6 +12,7 @@ from depthbook import schemas
 from depthbook.operators import lookups as LK
 from depthbook.operators import rollups as R
 from depthbook.operators import ticks as K
+from depthbook.plans import jobs as J
 from depthbook.plans import on_tables as Q
 from depthbook.plans import tables as TB
 from depthbook.sources import tables as io
@@ -164,6 +165,50 @@ def test_live_broadcast_over_micro_batches(spark, scratch):
     assert sent == [(1, 2), (1, 3), (1, 5), (1, 6), (2, 5), (2, 6)]
 
 
+def test_live_feed_over_the_tick_table_greets_new_watchers(spark, scratch):
+    landing, ticks_path, out, subs_path = (f"{scratch}/{name}" for name in ("landing", "ticks", "sent", "subscriptions"))
+
+    def watch(*rows):
+        spark.createDataFrame([(i, i, s, _at(0, 0), end) for i, s, end in rows], schemas.SUBSCRIPTIONS).write.mode("overwrite").parquet(subs_path)
+
+    def run(index, *books):
+        """Made-up books land as one file, then both streams catch up."""
+        rows = [(i, s, _at(*t), _at(*t), [[100.0, 1.0]], [[101.0, 2.0]]) for i, s, t in books]
+        land(spark.createDataFrame(rows, schemas.BOOK_SNAPSHOTS), landing, index)
+        ST.stream_ticks(io.read_books_stream(spark, landing), ticks_path, f"{scratch}/q", f"{scratch}/ck1", CATCH_UP).awaitTermination()
+        stored = TB.stream_tick_table(spark, ticks_path)
+        CH.live_tick_broadcast(stored, lambda: io.read_subscriptions(spark, subs_path), out, f"{scratch}/ck2", CATCH_UP).awaitTermination()
+        sent = io.read_parquet(spark, out, schemas.SENT).filter(F.col("batch") == index)
+        assert all('"bids":[[100.0,1.0]]' in r["payload"] for r in sent.collect())
+        return sorted((r["subscriber_id"], r["symbol"], r["id"]) for r in sent.collect())
+
+    watch((1, "A", None))
+    assert run(0, (1, "A", (0, 1)), (2, "B", (0, 2))) == [(1, "A", 1)]
+    watch((1, "A", None), (2, "A", None), (3, "B", None))
+    assert run(1, (3, "B", (0, 3))) == [(2, "A", 1), (3, "B", 3)]
+    watch((2, "A", None))
+    assert run(2, (4, "B", (0, 4))) == []
+    watch((1, "A", None), (2, "A", None), (3, "B", None))
+    assert run(3, (5, "A", (0, 5))) == [(1, "A", 5), (2, "A", 5), (3, "B", 4)]
+
+
+def test_damaged_snapshot_lines_are_set_aside(spark, scratch):
+    """Two of three made-up lines cannot be read; the folder appears after the stream was set up."""
+    landing = f"{scratch}/json"
+    stream = io.read_books(spark, landing, "json", streaming=True)
+    land_line = lambda i: f'{{"snapshot_id": {i}, "symbol": "A", "received_at": "2024-01-01T00:00:00Z", "bids": [[1, 2]], "asks": [[2, 2]]}}'
+    os.makedirs(landing)
+    with open(f"{landing}/a.json", "w") as file:
+        file.write("\n".join([land_line(1), land_line(2)[:40], land_line('"x"')]))
+    paths = {k: (f"{scratch}/{k}-ticks", f"{scratch}/{k}-q") for k in ("batch", "stream")}
+    for _ in range(2):
+        J.ingest_snapshot_files(spark, landing, *paths["batch"], format="json")
+    ST.stream_ticks(stream, *paths["stream"], f"{scratch}/ck", CATCH_UP).awaitTermination()
+    for ticks, quarantine in paths.values():
+        assert [r["id"] for r in TB.read_tick_table(spark, ticks).collect()] == [1]
+        assert [r["reject_reason"] for r in TB.read_quarantine(spark, quarantine).collect()] == ["damaged"] * 2
+
+
 def test_stream_rollups_restart_changes_nothing(spark, scratch):
     landing = f"{scratch}/books"
     out, checkpoint = f"{scratch}/rollups", f"{scratch}/ck"

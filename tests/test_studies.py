@@ -50,7 +50,7 @@ def test_cross_check_feeds_matches_brute_force(spark, tables):
     assert {r["symbol"]: r["matched"] for r in rows} == {s: w[2] for s, w in want.items()} and len(rows) == len(want)
     for row in rows:
         assert row[1:4] == want[row["symbol"]][:3] and row["max_gap"] == want[row["symbol"]][4]
-        assert row["avg_gap"] == (row["matched"] and pytest.approx(want[row["symbol"]][3], rel=1e-12) or None)
+        assert row["avg_gap"] == (pytest.approx(want[row["symbol"]][3], rel=1e-12) if row["matched"] else None)
 
 
 def test_as_of_join_at_its_bounds(spark):
