@@ -2,10 +2,25 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depthbook.llm.common import cut_lineage
+from depthbook.session import ship_by_value
+
+ship_by_value(__name__)
+
+
+def linked(near: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric boolean matrix, the first row of its component."""
+    first = np.arange(len(near))
+    while True:
+        lower = np.minimum(first, np.where(near, first, len(near)).min(axis=1))
+        lower = np.minimum(lower, lower[lower])
+        if (lower == first).all():
+            return first
+        first = lower
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

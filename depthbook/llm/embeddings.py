@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depthbook.llm.common import cut_lineage
-from depthbook.llm.components import connected_components
+from depthbook.llm.components import connected_components, linked
 from depthbook.session import ship_by_value
 
 ship_by_value(__name__)
@@ -39,17 +39,6 @@ def tables_for(largest: int, threshold: float, missed: float) -> tuple[int, int]
     return bits, math.ceil(math.log(missed) / math.log(1 - same_side**bits))
 
 
-def linked(near: np.ndarray) -> np.ndarray:
-    """For each row of a symmetric boolean matrix, the first row of its component."""
-    first = np.arange(len(near))
-    while True:
-        lower = np.minimum(first, np.where(near, first, len(near)).min(axis=1))
-        lower = np.minimum(lower, lower[lower])
-        if (lower == first).all():
-            return first
-        first = lower
-
-
 def near_vectors(vectors: DataFrame, threshold: float = 0.93, missed: float = 1e-4, seed: int = 11) -> DataFrame:
     """Links and groups among ``vectors`` (vec_id, label, embedding).
 

@@ -10,8 +10,10 @@ shorter part of its beginning will do. The filter loses no pair; verification
 counts whole sets.
 
 Documents with equal sets are one class throughout. Large groups of near copies
-are first tied together through one member each, so that only pairs that could
-still join two groups are listed afterwards.
+meet at a hub first: each document goes to the cleanest copy among those that it
+shares most with, and all that have the same hub are compared as whole sets in
+one place. Only links leave it, one for each document. So the filter lists just
+the pairs that have different hubs and could still join two groups.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depthbook.llm.common import cut_lineage
-from depthbook.llm.components import connected_components
+from depthbook.llm.components import connected_components, linked
 from depthbook.llm.words import mix, shingle_sets, slices, text_bytes, word_hashes
 from depthbook.session import ship_by_value
 
@@ -38,8 +40,12 @@ CELL_BITS, ROW_BITS = 19, 12
 LEVELS = 8
 #: Cost of verifying a pair, in shared shingles met on the way.
 VERIFY_COST = 30
-#: Ids up to this number are sent to every executor (8 bytes each).
-BROADCAST_IDS = 4_000_000
+#: Ids up to this number are sent to every executor, about 40 bytes each.
+BROADCAST_IDS = 1_000_000
+#: Most documents of a hub that are one block; blocks are compared two at a time.
+BLOCK = 1024
+#: Shingles compared in one go; bounds the working memory.
+SHINGLES = 4096
 
 
 def sets_of(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -105,6 +111,61 @@ def verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Data
         .select("a", "b", "text_a", "text_b").mapInArrow(enough, "a long, b long"))
 
 
+def overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles any two sets share."""
+    rows = np.repeat(np.arange(len(sets)), list(map(len, sets)))
+    _, columns, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = counts[columns] > 1
+    columns = (np.cumsum(counts > 1) - 1)[columns[shared]]
+    order, total = np.argsort(columns, kind="stable"), np.zeros((len(sets), len(sets)), np.float32)
+    rows, columns = rows[shared][order], columns[order]
+    for start in range(0, int(columns[-1]) + 1 if len(columns) else 0, SHINGLES):
+        part = slice(*np.searchsorted(columns, [start, start + SHINGLES]))
+        held = np.zeros((len(sets), SHINGLES), np.float32)
+        held[rows[part], columns[part] - start] = 1
+        total += held @ held.T
+    return total.astype(np.int64)
+
+
+def links_at_hubs(hubs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) that tie together all documents of a hub that are linked there.
+
+    ``hubs`` (hub, id) has each document once; a hub is compared with its own.
+    """
+    members = hubs.select("hub", "id").union(hubs.select("hub", F.col("hub").alias("id"))).distinct()
+    blocks = hubs.groupBy("hub").agg(F.ceil((F.count("*") + 1) / BLOCK).cast("int").alias("blocks"))
+    placed = cut_lineage(
+        members.join(blocks, "hub").withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select(F.col("id").alias("doc_id"), F.xxhash64("hub", F.least("block", "other"), F.greatest("block", "other")).alias("place")))
+    texts = docs.join(F.broadcast(placed) if placed.count() <= BROADCAST_IDS else placed, "doc_id").select("place", "doc_id", "text")
+
+    def compared(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def links(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
+            table = pa.Table.from_batches(rows)
+            ids, sets = table["doc_id"].to_numpy(), [s for texts in table["text"].chunks for s in sets_of(texts, size)]
+            sizes, both = np.array(list(map(len, sets))), overlaps(sets)
+            first = linked((both > 0) & (100 * both >= percent * (sizes[:, None] + sizes - both)))
+            tied = first != np.arange(len(ids))
+            return pa.RecordBatch.from_arrays([pa.array(ids[first[tied]]), pa.array(ids[tied])], ["a", "b"])
+
+        held, place = [], None
+        for part in parts:
+            places = part.column(0).to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(places)) + 1), len(places)]
+            for start, end in zip(cuts, cuts[1:]):
+                if end > start:
+                    if held and places[start] != place:
+                        yield links(held)
+                        held = []
+                    place = places[start]
+                    held.append(part.slice(start, end - start))
+        if held:
+            yield links(held)
+
+    return cut_lineage(texts.repartition("place").sortWithinPartitions("place").mapInArrow(compared, "a long, b long"))
+
+
 def whole_partition(parts: Iterator[pa.RecordBatch]) -> dict[str, np.ndarray]:
     """The rows of a shuffle partition as arrays, sorted by token."""
     table = pa.Table.from_batches([p for p in parts if p.num_rows] or [])
@@ -114,18 +175,33 @@ def whole_partition(parts: Iterator[pa.RecordBatch]) -> dict[str, np.ndarray]:
 
 
 def shared_tokens(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows whose token two documents have, early in one; with the smallest id that has it."""
+    """Rows whose token two documents have, early in one."""
     parts = [p for p in parts if p.num_rows]
     if not parts:
         return
     rows = whole_partition(iter(parts))
     starts = np.flatnonzero(np.append(True, np.diff(rows["token"]) != 0))
     counts = np.diff(np.append(starts, len(rows["token"])))
-    first = np.repeat(np.minimum.reduceat(rows["id"], starts), counts)
     kept = np.repeat((counts > 1) & np.logical_or.reduceat(rows["early"], starts), counts)
     for at in range(0, int(kept.sum()), 100_000):
         some = np.flatnonzero(kept)[at : at + 100_000]
-        yield pa.RecordBatch.from_arrays([pa.array(v[some]) for v in (*rows.values(), first)], [*rows, "first"])
+        yield pa.RecordBatch.from_arrays([pa.array(v[some]) for v in rows.values()], [*rows])
+
+
+def cleanest_holders(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each document and token, the document with the token that has least of its own; counted for each task."""
+    parts = [p for p in parts if p.num_rows]
+    if not parts:
+        return
+    rows = whole_partition(iter(parts))
+    order = np.lexsort((rows["id"], rows["own"], rows["token"]))
+    ids, token = rows["id"][order], rows["token"][order]
+    starts = np.flatnonzero(np.append(True, np.diff(token) != 0))
+    hubs = np.repeat(ids[starts], np.diff(np.append(starts, len(token))))
+    pairs, counts = np.unique(np.stack([ids, hubs])[:, ids != hubs], axis=1, return_counts=True)
+    for at in range(0, len(counts), 100_000):
+        part = slice(at, at + 100_000)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs[0, part]), pa.array(pairs[1, part]), pa.array(counts[part])], ["id", "hub", "shared"])
 
 
 def document_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -168,17 +244,20 @@ def document_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         .select(F.posexplode("tokens").alias("at", "token"), F.col("doc_id").alias("id"), "n", "level", "early")
         .select("token", "id", "n", "at", "level", (F.col("at") < F.col("early")).alias("early")).repartition("token")
     )
-    met = cut_lineage(postings.mapInArrow(shared_tokens, "token long, id long, n long, at int, level int, early boolean, first long"))
+    met = cut_lineage(postings.mapInArrow(shared_tokens, "token long, id long, n long, at int, level int, early boolean"))
 
     # An early shingle that nobody else has lowers what its document can share with anyone.
     early = F.expr(f"n - (({2 * percent} * n + {99 + percent}) div {100 + percent}) + level")
     possible = cut_lineage(met.groupBy("id", "n", "level").agg(F.count_if("early").alias("met")).select("id", "n", (F.col("n") - early + F.col("met")).alias("most")))
-    enough = (100 + percent) * F.least("most", "first_most") >= percent * (F.col("n") + F.col("first_n"))
-    nearest = (
-        met.where("id <> first").groupBy("id", "first").count().join(possible, "id").join(possible.toDF("first", "first_n", "first_most"), "first")
-        .where(enough).groupBy("id").agg(F.max(F.struct("count", "first")).alias("best"))
-    )
-    links = verified(nearest.select(F.col("best.first").alias("a"), F.col("id").alias("b")), docs, size, percent)
+    enough = (100 + percent) * F.least("most", "hub_most") >= percent * (F.col("n") + F.col("hub_n"))
+    hubs = cut_lineage(
+        met.join(possible.select("id", (F.col("n") - F.col("most")).alias("own")), "id").select("token", "id", "own")
+        .repartition("token").mapInArrow(cleanest_holders, "id long, hub long, shared long")
+        .groupBy("id", "hub").agg(F.sum("shared").alias("shared"))
+        .join(possible, "id").join(possible.toDF("hub", "hub_n", "hub_most"), "hub").where(enough)
+        .groupBy("id").agg(F.max(F.struct("shared", (F.col("hub_most") - F.col("hub_n")).alias("clean"), (-F.col("hub")).alias("lower"))).alias("best"))
+        .select("id", (-F.col("best.lower")).alias("hub")))
+    links = links_at_hubs(hubs, docs, size, percent)
     tied = connected_components(links)
 
     def across_groups(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,7 +267,7 @@ def document_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         rows = whole_partition(iter(parts))
         starts = np.flatnonzero(np.append(True, np.diff(rows["token"]) != 0))
         for start, end in zip(starts, np.append(starts[1:], len(rows["token"]))):
-            ids, n, place, level, early, most, group = (rows[c][start:end] for c in ("id", "n", "at", "level", "early", "most", "group"))
+            ids, n, place, level, early, most, group, hub = (rows[c][start:end] for c in ("id", "n", "at", "level", "early", "most", "group", "hub"))
             if (group == group[0]).all():
                 continue
             smaller = np.flatnonzero(early)
@@ -199,15 +278,18 @@ def document_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
                 rest = np.minimum(n[own] - place[own], n - place) - 1
                 shared = np.minimum(np.minimum(place[own], place) + 1 + rest, np.minimum(most[own], most))
                 enough = (100 + percent) * shared >= percent * (n[own] + n)
-                a, b = (later & enough & (group[own] != group)).nonzero()
+                met = (hub[own] == hub) | (hub[own] == ids) | (ids[own] == hub)
+                a, b = (later & enough & (group[own] != group) & ~met).nonzero()
                 if len(a):
                     rest, a = rest[a, b], smaller[a + at]
                     needed = -(-percent * (n[a] + n[b]) // (100 + percent))
                     yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b]), pa.array(np.minimum(level[a], level[b])), pa.array(rest), pa.array(needed)], ["a", "b", "level", "rest", "needed"])
 
     left = (
-        met.drop("first").join(possible.join(tied.toDF("id", "group"), "id", "left").select("id", "most", F.coalesce("group", "id").alias("group")), "id")
-        .select("token", "id", "n", "at", "level", "early", "most", "group").repartition("token")
+        met.join(
+            possible.join(tied.toDF("id", "group"), "id", "left").join(hubs, "id", "left")
+            .select("id", "most", F.coalesce("group", "id").alias("group"), F.coalesce("hub", "id").alias("hub")), "id")
+        .select("token", "id", "n", "at", "level", "early", "most", "group", "hub").repartition("token")
         .mapInArrow(across_groups, "a long, b long, level int, rest long, needed long")
         .groupBy("a", "b").agg(F.count("*").alias("shared"), F.min("level").alias("level"), F.min("rest").alias("rest"), F.max("needed").alias("needed"))
         .where("shared >= level and shared + rest >= needed")

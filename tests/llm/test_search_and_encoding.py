@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 import sentencepiece
 
-from depthbook.llm import search, subwords, whitening
+from depthbook.llm import jaccard, search, subwords, whitening
+from depthbook.llm.components import linked
 
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
@@ -117,3 +118,30 @@ def test_leading_components_of_equal_and_zero_eigenvalues(values):
     found, components = whitening.leading_components(matrix, 4)
     expected = [v for v in sorted(values, reverse=True)[:4] if v]
     assert np.allclose(found, expected, rtol=1e-6) and np.allclose(components @ matrix @ components.T, np.diag(found), atol=1e-12)
+
+
+@pytest.mark.parametrize("block", [40, jaccard.BLOCK])
+def test_a_large_family_of_near_copies_is_grouped_without_listing_its_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(jaccard, "BLOCK", block)
+    listed, verified = [], jaccard.verified
+    monkeypatch.setattr(jaccard, "verified", lambda pairs, *rest: listed.append(pairs.count()) or verified(pairs, *rest))
+    draw = np.random.default_rng(7)
+    base, texts = [f"w{i}" for i in range(200)], []
+    for _ in range(300):
+        words = list(base)
+        for at in draw.choice(200, draw.integers(1, 6), replace=False):
+            words[at] = f"new{draw.integers(10**9)}"
+        texts.append(" ".join(words))
+    found = jaccard.document_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 4, 85)
+    sets = [{tuple(w[i : i + 4]) for i in range(197)} for w in map(str.split, texts)]
+    near = np.array([[100 * len(a & b) >= 85 * len(a | b) for b in sets] for a in sets])
+    assert [r.component_id for r in found.sort("doc_id").collect()] == linked(near).tolist()
+    assert sum(listed) <= len(texts) < near.sum() / 10
+
+
+def test_overlaps_in_parts(monkeypatch):
+    draw = np.random.default_rng(8)
+    sets = [np.unique(draw.integers(0, 90, n)) for n in (0, 1, 50, 50, 80)]
+    monkeypatch.setattr(jaccard, "SHINGLES", 7)
+    both = jaccard.overlaps(sets)
+    assert all(both[i, j] == len({*a} & {*b}) for i, a in enumerate(sets) for j, b in enumerate(sets) if i != j)
