@@ -8,7 +8,7 @@ whose whole hash is the beginning of a longer one is dropped before rendering.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depthbook.llm.common import cut_lineage
@@ -16,6 +16,12 @@ from depthbook.llm.common import cut_lineage
 BEGINNING = ["n_turns", "hash_1", "hash_2"]
 
 
+def turn_hashes() -> list[Column]:
+    """Two hashes of a turn's role and text, which tell nulls from other values."""
+    nulls = F.col("role").isNull(), F.col("text").isNull()
+    return [F.xxhash64("role", "text", *nulls).alias("h1"), F.xxhash64("text", "role", F.lit(1), *nulls).alias("h2")]
+
+
 def maximal_conversations(turns: DataFrame) -> DataFrame:
     """Conversations of ``turns`` (conv_id, turn, role, text) that begin no longer one.
 
@@ -23,7 +29,7 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     id stands for all. Turns are ordered by turn, role and text; exact repeats
     within a conversation count once, and rows without conv_id are ignored.
     """
-    turns = turns.where("conv_id is not null").select("conv_id", "turn", F.xxhash64("role", "text").alias("h1"), F.xxhash64("text", "role", F.lit(1)).alias("h2"), "role", F.length("text").alias("size"))
+    turns = turns.where("conv_id is not null").select("conv_id", "turn", *turn_hashes(), "role", F.length("text").alias("size"))
     order = Window.partitionBy("conv_id").orderBy("turn", "role", "size", "h1", "h2")
     content = F.struct("turn", "h1", "h2")
     distinct = turns.withColumn("again", F.coalesce(content.eqNullSafe(F.lag(content).over(order)), F.lit(False))).where("not again")
@@ -46,6 +52,6 @@ def render_chats(turns: DataFrame, opening: str = "<|im_start|>", closing: str =
     size = F.length("text")
     texts = (
         turns.join(maximal_conversations(turns), "conv_id").groupBy("conv_id", "n_turns", "copies")
-        .agg(F.sort_array(F.collect_set(F.struct("turn", "role", size.alias("size"), F.xxhash64("role", "text").alias("h1"), F.xxhash64("text", "role", F.lit(1)).alias("h2"), line.alias("line")))).alias("lines"))
+        .agg(F.sort_array(F.collect_set(F.struct("turn", "role", size.alias("size"), *turn_hashes(), line.alias("line")))).alias("lines"))
     )
     return texts.select("conv_id", "n_turns", "copies", F.array_join("lines.line", "").alias("text"))

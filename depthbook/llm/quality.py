@@ -1,6 +1,6 @@
 """Text quality from document statistics.
 
-Sixteen numbers describe a text: its mix of character classes, its words, its
+Fourteen numbers describe a text: its mix of character classes, its words, its
 lines and how much of it repeats. Random Fourier features turn them into a
 linear approximation of a Gaussian kernel, so that ridge regression can draw
 curved boundaries. Its normal equations are plain sums over documents: every
@@ -122,15 +122,21 @@ class QualityModel:
 
 
 def isotonic(x: np.ndarray, ones: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Knots of the rising curve closest to the shares ``ones / count`` at ascending ``x``."""
+    """Knots of a rising curve close to the shares ``ones / count`` at ascending ``x``.
+
+    Each block of the curve counts half a row of either kind besides its own, so
+    that none is certain; blocks are joined until these shares rise.
+    """
+    def share(block: list[float]) -> float:
+        return (block[1] + 0.5) / (block[2] + 1)
+
     blocks: list[list[float]] = []
     for at, good, n in zip(x, ones, count):
         blocks.append([at * n, good, n])
-        while len(blocks) > 1 and blocks[-2][1] * blocks[-1][2] >= blocks[-1][1] * blocks[-2][2]:
+        while len(blocks) > 1 and share(blocks[-2]) >= share(blocks[-1]):
             last = blocks.pop()
             blocks[-1] = [a + b for a, b in zip(blocks[-1], last)]
-    sums, good, n = np.array(blocks).T
-    return sums / n, (good + 0.5) / (n + 1)
+    return np.array([block[0] / block[2] for block in blocks]), np.array(list(map(share, blocks)))
 
 
 def fit_quality(rows: DataFrame, features: int = 384, width: float = 4.0, ridge: float = 1e-2, seed: int = 7) -> QualityModel:

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 import sentencepiece
 
-from depthbook.llm import jaccard, search, subwords, whitening
+from depthbook.llm import conversations, jaccard, quality, search, subwords, whitening
 from depthbook.llm.components import linked
 
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
@@ -145,3 +145,15 @@ def test_overlaps_in_parts(monkeypatch):
     monkeypatch.setattr(jaccard, "SHINGLES", 7)
     both = jaccard.overlaps(sets)
     assert all(both[i, j] == len({*a} & {*b}) for i, a in enumerate(sets) for j, b in enumerate(sets) if i != j)
+
+
+def test_the_calibrated_curve_rises():
+    places, shares = quality.isotonic(np.arange(3.0), np.array([5.0, 990, 1]), np.array([1000.0, 1000, 1]))
+    assert (np.diff(places) > 0).all() and (np.diff(shares) > 0).all() and shares[0] < 0.01 < 0.98 < shares[-1]
+
+
+def test_chats_that_differ_in_what_is_null_stay_apart(spark):
+    """Made-up turns: the first conversation is no beginning of the second."""
+    turns = [(1, 0, None, "user"), (2, 0, "user", None), (2, 1, "assistant", "yes")]
+    rows = conversations.render_chats(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string"))
+    assert {r.conv_id for r in rows.collect()} == {1, 2}
