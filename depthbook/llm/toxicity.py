@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.functions import pandas_udf
 
+from depthbook.llm.common import cut_lineage
 from depthbook.llm.words import NOT_LETTERS, text_bytes, word_hashes
 from depthbook.session import ship_by_value
 
@@ -115,17 +116,22 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 12_000, signi
         slots, of = word_slots(pa.array(texts, pa.string(), from_pandas=True))
         return pd.Series(np.split(slots.astype(np.int32), np.searchsorted(of, np.arange(1, len(texts)))))
 
-    rows = docs.select("doc_id", "text").join(wanted, "doc_id").select("toxic", "mixed", slots_of("text").alias("slots")).toPandas()
-    toxic, mixed = rows.toxic.to_numpy(bool), rows.mixed.to_numpy(bool)
-    slots = np.concatenate([*rows.slots, np.zeros(0, np.int32)]).astype(np.int64)
-    of = np.repeat(np.arange(len(rows)), rows.slots.str.len())
-    seen = np.array([np.bincount(slots[role[of]], minlength=1 << BITS) for role in (toxic, mixed)])
-    size = np.array([[toxic.sum()], [mixed.sum()]])
-    share, pooled = (seen + 0.5) / (size + 1), (seen.sum(0) + 1) / (size.sum() + 2)
-    errors = (share[0] - share[1]) / np.sqrt(pooled * (1 - pooled) * (1 / np.maximum(size, 1)).sum())
-    kept = np.flatnonzero((np.abs(errors) >= significance) & (seen[0] >= 3))
-    place = np.full(1 << BITS, -1)
-    place[kept] = np.arange(len(kept))
-    inside = place[slots] >= 0
-    weights, bias = fit_risk(place[slots[inside]], of[inside], toxic, mixed, prior)
-    return ToxicityModel(kept[: len(weights)], weights, bias)
+    rows = cut_lineage(docs.select("doc_id", "text").join(wanted, "doc_id").select("toxic", "mixed", slots_of("text").alias("slots")))
+    sizes = rows.agg(F.count_if(F.col("toxic")), F.count_if(F.col("mixed"))).first()
+    spread = sum(1 / max(size, 1) for size in sizes)
+    pooled = (F.col("in_toxic") + F.col("in_mixed") + 1) / (sum(sizes) + 2)
+    errors = ((F.col("in_toxic") + 0.5) / (sizes[0] + 1) - (F.col("in_mixed") + 0.5) / (sizes[1] + 1)) / F.sqrt(pooled * (1 - pooled) * spread)
+    seen = rows.select(F.explode("slots").alias("slot"), "toxic", "mixed").groupBy("slot").agg(F.count_if("toxic").alias("in_toxic"), F.count_if("mixed").alias("in_mixed"))
+    kept = np.sort(np.array([row["slot"] for row in seen.where((F.abs(errors) >= significance) & (F.col("in_toxic") >= 3)).select("slot").collect()], np.int64))
+
+    @pandas_udf("array<int>")
+    def places_of(slots: pd.Series) -> pd.Series:
+        return pd.Series([np.flatnonzero(np.isin(kept, own, assume_unique=True)).astype(np.int32) for own in slots])
+
+    # Only the words that count reach the driver.
+    cells = rows.select("toxic", "mixed", places_of("slots").alias("places")).toArrow()
+    toxic, mixed = (cells[role].to_numpy() for role in ("toxic", "mixed"))
+    places = cells["places"].combine_chunks()
+    of = np.repeat(np.arange(len(places)), places.value_lengths().to_numpy())
+    weights, bias = fit_risk(places.flatten().to_numpy().astype(np.int64), of, toxic, mixed, prior)
+    return ToxicityModel(kept[: len(weights)], weights[: len(kept)], bias)
