@@ -1,181 +1,132 @@
-"""Byte-level BPE encoding and decoding with Spark's higher-order functions.
+"""Byte-level BPE encoding and decoding.
 
 A vocabulary ranks byte strings; encoding a word merges its neighbouring pieces
-in rank order until no merge is left. The merging is a fold over the pieces of
-one word, with the ranks as a literal table. Text repeats its words, so the
-commonest distinct words are encoded once and looked up after that; the others
-take the fold where they stand. Everything runs inside the JVM.
-
-Pieces are written in hexadecimal, which keeps any byte string printable.
+in rank order until no merge is left. Text repeats its words, so each task folds
+the merges over every distinct word once and looks it up after that. Decoding
+joins the byte strings of the tokens again.
 """
 
 from __future__ import annotations
 
 import base64
-import zlib
+from array import array
+from collections.abc import Iterator
 from dataclasses import dataclass
+from heapq import heapify, heappop, heappush
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-#: How texts are cut into words before merging, with Unicode classes.
-SPLIT = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Signs that keep the entries of a table apart; words that hold one take the fold.
-ENTRY, VALUE, BREAK = "\x01", "\x02", "\x03"
-#: Hash slots of the table of words.
-WORD_SLOTS = 1 << 17
-#: The two places of a pair are its remainders by these primes.
-PLACES = 499_979, 399_989
-#: Words of more pieces than this merge all places of a pair in one step, which keeps
-#: long runs cheap; in a vocabulary made by merging, no result joins before them.
-LONG_WORD = 64
-#: Distinct words encoded ahead; about 60 bytes each in every task.
-COMMON_WORDS = 1 << 18
-LONGEST_COMMON = 40
-
-
-def bind(value: Column, use) -> Column:
-    """``use(value)`` with the value computed once."""
-    return F.transform(F.array(value), use)[0]
-
-
-def literal(values: list[str]) -> Column:
-    """A long list of texts as one constant of the plan."""
-    return F.split(F.lit(BREAK.join(values)), BREAK)
-
-
-def deal(entries: dict[str, str], slots: int) -> list[str]:
-    """Entries as one short text per hash slot, for ``look_up``."""
-    dealt = [""] * slots
-    for key, value in entries.items():
-        dealt[zlib.crc32(key.encode()) % slots] += f"{ENTRY}{key}{VALUE}{value}"
-    return dealt
+from pyspark.sql import types as T
+from pyspark.sql.pandas.functions import pandas_udf
 
+from depthbook.llm.subwords import with_column
+from depthbook.session import ship_by_value
 
-def look_up(table: Column, key: Column, slots: int) -> Column:
-    """The value of ``key``, or null."""
-    entry = F.concat(F.lit(ENTRY), key, F.lit(VALUE))
-    return bind(F.element_at(table, (F.crc32(key.cast("binary")) % slots + 1).cast("int")), lambda entries: F.when(
-        F.contains(entries, entry), F.call_function("substring_index", F.call_function("substring_index", entries, entry, F.lit(-1)), F.lit(ENTRY), F.lit(1))))
+ship_by_value(__name__)
 
-
-def pair_table(pieces: list[bytes]) -> list[int]:
-    """Every pair of pieces that joins to another one, as a table with two places for each.
-
-    An entry holds both ranks of the pair and that of the result, 16 bits each.
-    """
-    ranks = {piece: rank for rank, piece in enumerate(pieces)}
-    table = [-1] * max(PLACES)
-    for piece, rank in ranks.items():
-        for cut in range(1, len(piece)):
-            if piece[:cut] in ranks and piece[cut:] in ranks:
-                entry, turn = ranks[piece[:cut]] << 32 | ranks[piece[cut:]] << 16 | rank, 0
-                while entry >= 0:  # whatever held the place moves to its other one
-                    at = (entry >> 16) % PLACES[turn]
-                    table[at], entry = entry, table[at]
-                    turn = int(entry >= 0 and (entry >> 16) % PLACES[0] == at)
-    return table
-
-
-@dataclass(frozen=True)
-class WordEncoder:
-    """The fold of one word, given the ranks of single bytes and of pairs."""
-
-    bytes: Column
-    pairs: Column
-
-    def joined(self, left: Column, right: Column) -> Column:
-        """The rank that two pieces join to, or null."""
-        def found(pair: Column) -> Column:
-            entries = [F.element_at(self.pairs, (pair % places + 1).cast("int")) for places in PLACES]
-            return F.coalesce(*(F.when(F.shiftright(entry, 16) == pair, entry.bitwiseAND(0xFFFF)) for entry in entries))
-
-        return bind(F.shiftleft(left, 16) + right, found)
-
-    def state(self, parts: Column) -> Column:
-        """Pieces with a null at both ends, and what each joins to with the next one."""
-        padded = F.concat(F.array(F.lit(None).cast("bigint")), parts, F.array(F.lit(None).cast("bigint")))
-        return bind(padded, lambda p: F.struct(p.alias("parts"), F.transform(p, lambda part, at: self.joined(part, F.get(p, at + 1))).alias("joins")))
-
-    def encode_word(self, word: Column) -> Column:
-        """Token ids of one word, as text."""
-        def merge(state: Column, _: Column) -> Column:
-            parts, joins = state["parts"], state["joins"]
-
-            def one(rank: Column, at: Column) -> Column:
-                beside = F.array(self.joined(F.get(parts, at - 2), rank), self.joined(rank, F.get(parts, at + 1)))
-                return F.struct(
-                    F.concat(F.slice(parts, 1, at - 1), F.array(rank), F.slice(parts, at + 2, F.size(parts))).alias("parts"),
-                    F.concat(F.slice(joins, 1, at - 2), beside, F.slice(joins, at + 2, F.size(parts))).alias("joins"))
-
-            def every(rank: Column, at: Column) -> Column:
-                pair = F.concat(F.lit(" "), F.get(parts, at - 1), F.lit("  "), F.get(parts, at), F.lit(" "))
-                text = F.concat(F.lit(" "), F.array_join(parts.cast("array<string>"), "  "), F.lit(" "))
-                return self.state(F.split(F.trim(F.replace(text, pair, F.concat(F.lit(" "), rank, F.lit(" ")))), "  ").cast("array<bigint>"))
-
-            def apply(rank: Column) -> Column:
-                return F.when(rank.isNull(), state).otherwise(bind(F.array_position(joins, rank).cast("int"), lambda at: F.when(F.size(parts) > LONG_WORD, every(rank, at)).otherwise(one(rank, at))))
-
-            return bind(F.array_min(joins), apply)
-
-        start = F.transform(F.split(F.decode(word.cast("binary"), "ISO-8859-1"), ""), lambda byte: F.element_at(self.bytes, F.ascii(byte) + 1))
-        merged = F.aggregate(F.sequence(F.lit(2), F.greatest(F.octet_length(word), F.lit(2))), self.state(start), merge, lambda state: state["parts"])
-        return F.array_join(merged.cast("array<string>"), " ")
+#: How texts are cut into words before merging.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Bytes of distinct words that a task remembers, and what each takes beside its letters; emptied beyond it.
+REMEMBERED, ENTRY = 1 << 27, 250
 
 
 @dataclass(frozen=True)
 class BytePairs:
-    """A vocabulary: byte strings in hexadecimal by rank, fewer than 65,536."""
+    """A vocabulary: byte strings by rank, single bytes included."""
 
-    pieces: list[str]
-
-    def with_ranks(self, use) -> Column:
-        """``use(encoder)``, with the ranks once in the plan."""
-        pieces = [bytes.fromhex(piece) for piece in self.pieces]
-        ranks = {piece: rank for rank, piece in enumerate(pieces)}
-        single = literal([str(ranks[bytes([b])]) for b in range(256)]).cast("array<bigint>")
-        pairs = literal(list(map(str, pair_table(pieces)))).cast("array<bigint>")
-        return bind(single, lambda s: bind(pairs, lambda p: use(WordEncoder(s, p))))
+    pieces: list[bytes]
 
     def decode(self, ids: Column) -> Column:
-        """The bytes that token ids stand for."""
-        return spelled(ids, self.pieces)
+        """The bytes that token ids stand for; null ids give null."""
+        pieces = self.pieces
 
+        @pandas_udf("binary")
+        def joined(rows: pd.Series) -> pd.Series:
+            return rows.map(lambda row: None if row is None else b"".join(map(pieces.__getitem__, row.tolist())))
 
-def spelled(ids: Column, codes: list[str]) -> Column:
-    """The bytes of each id's code in a row."""
-    return bind(literal(codes), lambda c: F.unhex(F.array_join(F.transform(ids, lambda i: F.element_at(c, i + 1)), "")))
+        return joined(ids)
 
 
 def little_endian(ids: Column) -> Column:
-    """Token ids below 65,536 as a row of unsigned 32-bit integers."""
-    return spelled(ids, [i.to_bytes(4, "little").hex() for i in range(1 << 16)])
+    """Token ids as a row of unsigned 32-bit integers, the lowest byte first."""
+
+    @pandas_udf("binary")
+    def packed(rows: pd.Series) -> pd.Series:
+        return rows.map(lambda row: None if row is None else row.astype("<u4").tobytes())
+
+    return packed(ids)
 
 
 def load_ranks(path: str) -> BytePairs:
     """Read a rank file: lines of a base64 byte string and its rank, from 0 without gaps."""
     with open(path, "rb") as file:
-        ranks = {base64.b64decode(piece).hex().upper(): int(rank) for piece, rank in map(bytes.split, file)}
-    return BytePairs(sorted(ranks, key=ranks.get))
-
-
-def common_words(docs: DataFrame, vocabulary: BytePairs) -> dict[str, str]:
-    """Ids of the commonest words of all texts, as text."""
-    words = docs.select(F.explode(F.regexp_extract_all("text", F.lit(SPLIT), F.lit(0))).alias("word")).where((F.length("word") <= LONGEST_COMMON) & ~F.col("word").rlike(f"[{ENTRY}{VALUE}{BREAK}]"))
-    commonest = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(COMMON_WORDS).select("word")
-    spread = commonest.repartition(docs.sparkSession.sparkContext.defaultParallelism, "word")
-    encoded = spread.select("word", vocabulary.with_ranks(lambda e: e.encode_word(F.col("word"))).alias("ids")).toPandas()
-    return dict(zip(encoded.word, encoded.ids))
+        ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, file)}
+    pieces = sorted(ranks, key=ranks.get)
+    if [ranks[piece] for piece in pieces] != list(range(len(pieces))) or not all(bytes([b]) in ranks for b in range(256)):
+        raise ValueError(f"{path} has gaps between its ranks or lacks single bytes")
+    return BytePairs(pieces)
+
+
+class WordTokens(dict):
+    """Ids of words as little-endian 32-bit bytes, each word merged once."""
+
+    def __init__(self, pieces: list[bytes]):
+        self.ranks = {piece: rank for rank, piece in enumerate(pieces)}
+        self.words, self.held = regex.compile(SPLIT), 0
+
+    def merged(self, word: bytes) -> Iterator[int]:
+        """Fold the merges over a word: the lowest rank first, the leftmost of equal ones."""
+        rank, size = self.ranks.get, len(word)
+        # The end of the piece that starts at each place, and the start of the one that ends there.
+        ends, starts = [*range(1, size + 1), -1], list(range(-1, size))
+        merges = [(found, at, at + 2) for at in range(size - 1) if (found := rank(word[at : at + 2])) is not None]
+        heapify(merges)
+        while merges:
+            _, start, end = heappop(merges)
+            middle = ends[start]
+            if ends[middle] != end:  # one of the two pieces has merged with another since
+                continue
+            ends[start], ends[middle], starts[end] = end, size, start
+            for left, right in ((starts[start], end), (start, ends[end])):
+                if left >= 0 and right >= 0 and (found := rank(word[left:right])) is not None:
+                    heappush(merges, (found, left, right))
+        at = 0
+        while at < size:
+            yield self.ranks[word[at : ends[at]]]
+            at = ends[at]
+
+    def __missing__(self, word: str) -> bytes:
+        if self.held > REMEMBERED:
+            self.clear()
+            self.held = 0
+        spelled = word.encode()
+        whole = self.ranks.get(spelled)
+        self[word] = packed = array("I", self.merged(spelled) if whole is None else [whole]).tobytes()
+        self.held += ENTRY + len(word) + len(packed)
+        return packed
+
+    def of_text(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, self.words.findall(text)))
 
 
 def encode(docs: DataFrame, vocabulary: BytePairs) -> DataFrame:
     """``docs`` with a column ``ids``: the tokens of each whole ``text``.
 
-    A null or empty text has no tokens. Other columns and rows stay as they
-    are, except that a column named ids is replaced.
+    A null or empty text has no tokens. Repeated rows and all other columns stay
+    as they are, but a column named ids is replaced. An empty table gives no rows.
     """
-    known = literal(deal(common_words(docs, vocabulary), WORD_SLOTS))
-    words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(SPLIT), F.lit(0))
-    ids = bind(known, lambda k: vocabulary.with_ranks(
-        lambda e: F.array_join(F.transform(words, lambda w: F.coalesce(look_up(k, w, WORD_SLOTS), e.encode_word(w))), " ")))
-    return docs.withColumn("ids", ids).withColumn("ids", F.when(F.col("ids") == "", F.array().cast("array<int>")).otherwise(F.split("ids", " ").cast("array<int>")))
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary.pieces)
+
+    def encoded(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = WordTokens(shared.value)
+        for part in parts:
+            rows = [words.of_text(text.as_py() or "") for text in part.column("text")]
+            offsets = np.cumsum([0, *(len(row) // 4 for row in rows)], dtype=np.int32)
+            ids = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(rows), "<i4"))
+            kept = [name for name in part.schema.names if name != "ids"]
+            yield pa.RecordBatch.from_arrays([*map(part.column, kept), ids], [*kept, "ids"])
+
+    return docs.mapInArrow(encoded, with_column(docs.schema, "ids", T.ArrayType(T.IntegerType())))

@@ -43,13 +43,15 @@ def test_byte_pairs_match_the_reference_encoder(spark):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     vocabulary = bytepairs.load_ranks(path)
-    texts = ODD[:7] + ["aaaaaaaaaaaaaaa -------- \x01b\x02", "  two  spaces ", "=" * 777 + "ab" * 300]
+    letters = "".join(np.random.default_rng(5).choice(list("abcdefghij"), 100_000))
+    texts = ODD + ["aaaaaaaaaaaaaaa -------- \x01b\x02", "  two  spaces ", "=" * 777 + "ab" * 300, letters]
     docs = documents(spark, texts)
     rows = bytepairs.encode(docs, vocabulary).select("doc_id", "ids", vocabulary.decode(F.col("ids")).alias("bytes")).toPandas().set_index("doc_id")
-    own = tiktoken.Encoding("own", pat_str=bytepairs.SPLIT.removeprefix("(?U)"), mergeable_ranks={bytes.fromhex(p): i for i, p in enumerate(vocabulary.pieces)}, special_tokens={})
+    own = tiktoken.Encoding("own", pat_str=bytepairs.SPLIT, mergeable_ranks={p: i for i, p in enumerate(vocabulary.pieces)}, special_tokens={})
     for i, text in enumerate(texts):
         assert list(rows.ids[i]) == own.encode_ordinary(text or "")
         assert bytes(rows.bytes[i]) == (text or "").encode()
+    assert bytepairs.encode(docs.limit(0), vocabulary).count() == 0
 
 
 def test_document_groups_match_brute_force(spark):
