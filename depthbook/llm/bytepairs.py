@@ -30,7 +30,7 @@ ship_by_value(__name__)
 #: How texts are cut into words before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Bytes of distinct words that a task remembers, and what each takes beside its letters; emptied beyond it.
-REMEMBERED, ENTRY = 1 << 27, 250
+REMEMBERED, ENTRY = 1 << 26, 250
 
 
 @dataclass(frozen=True)
