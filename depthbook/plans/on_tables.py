@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depthbook import schemas
@@ -25,6 +25,7 @@ from depthbook.operators import costs as C
 from depthbook.operators import depth as D
 from depthbook.operators import exports as E
 from depthbook.operators import health as H
+from depthbook.operators import liquidity as LQ
 from depthbook.operators import lookups as LK
 from depthbook.operators import moves as M
 from depthbook.operators import quality as QL
@@ -478,6 +479,24 @@ def pressure_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SD.pressure_outcomes(_tick_log(spark, tables_dir))
 
 
+def _quoted(spark: SparkSession, tables_dir: str, **extra: Column) -> DataFrame:
+    """Accepted ticks of the landed snapshots with ``extra`` columns taken from their books, without levels; saved once."""
+    ticks = K.evaluate_books(K.books_from_snapshots(_snapshots(spark, tables_dir)).withColumns(extra), extra=list(extra))
+    kept = ticks.filter(F.col("reject_reason").isNull()).select("id", "symbol", "timestamp", "best_bid", "best_ask", "spread", *extra)
+    return cut_lineage(kept)
+
+
+def liquidity_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long each symbol's feed was live in each hour, and the mean spread and depth over that time."""
+    return LQ.liquidity_report(_quoted(spark, tables_dir, depth=B.side_volume("bids") + B.side_volume("asks")).drop("best_bid", "best_ask"))
+
+
+def flow_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each symbol's price moves, minute by minute, per unit of net buying interest."""
+    volumes = {"bid_volume": B.level_volume("bids"), "ask_volume": B.level_volume("asks")}
+    return LQ.flow_impact(_quoted(spark, tables_dir, **volumes).drop("spread"))
+
+
 def market_order_cost(spark: SparkSession, tables_dir: str, value: float = C.ORDER_VALUE) -> DataFrame:
     """What an order of fixed value pays beyond the best price, over every landed book."""
     return C.market_order_cost(_snapshots(spark, tables_dir), value)

@@ -428,3 +428,40 @@ SELECT b.symbol, s.side, count(*) AS books, count(ratio) AS filled, avg(ratio) A
        CASE s.side WHEN 'buy' THEN max(ratio) ELSE min(ratio) END AS worst_ratio
 FROM books b CROSS JOIN (VALUES ('buy'), ('sell')) s(side) LEFT JOIN ratios r ON r.snapshot_id = b.snapshot_id AND r.side = s.side
 GROUP BY b.symbol, s.side"""
+
+# Each tick counts until the next one, for five seconds at most; what reaches into the next hour counts there.
+LIQUIDITY_REPORT_SQL = _METRICS + """
+, spans AS (
+    SELECT symbol, spread, list_sum(list_transform(bids, lambda x: x[2])) + list_sum(list_transform(asks, lambda x: x[2])) AS depth,
+           epoch_us("timestamp") AS start,
+           least(start + 5000000, lead(epoch_us("timestamp")) OVER (PARTITION BY symbol ORDER BY "timestamp", id)) AS stop,
+           start // 3600000000 * 3600000000 AS hour
+    FROM ticks
+), parts AS (
+    SELECT symbol, spread, depth, hour, least(stop, hour + 3600000000) - start AS us FROM spans
+    UNION ALL SELECT symbol, spread, depth, hour + 3600000000, stop - hour - 3600000000 FROM spans
+), totals AS (
+    SELECT symbol, hour, CAST(sum(us) AS HUGEINT) AS live, coalesce(sum(us) FILTER (spread < 0), 0) AS crossed,
+           CAST(sum(CAST(spread * 100000000 AS HUGEINT) * us) AS HUGEINT) AS units, sum(depth * us) AS depth
+    FROM parts WHERE us > 0 GROUP BY symbol, hour
+)
+SELECT symbol, make_timestamptz(hour) AS hour, CAST(live AS BIGINT) AS live_us, CAST(crossed AS BIGINT) AS crossed_us,
+       CAST(CAST(sign(units) * ((abs(units) * 2 + live) // (2 * live)) AS DECIMAL(28, 0)) * 0.00000001 AS DECIMAL(18, 8)) AS avg_spread,
+       depth / live AS avg_depth
+FROM totals"""
+
+# Volumes that arrived at and left the best quotes since the tick before, against the move of the mid-price.
+FLOW_IMPACT_SQL = _METRICS + """
+, pairs AS (
+    SELECT symbol, "timestamp", best_bid AS b, best_ask AS a, bids[1][2] AS v, asks[1][2] AS w,
+           lag(best_bid) OVER o AS b0, lag(best_ask) OVER o AS a0, lag(bids[1][2]) OVER o AS v0, lag(asks[1][2]) OVER o AS w0
+    FROM ticks WINDOW o AS (PARTITION BY symbol ORDER BY "timestamp", id)
+), minutes AS (
+    SELECT symbol, CAST(sum(a + b - a0 - b0) AS DOUBLE) / 2 AS move,
+           sum((b >= b0)::INT * v - (b <= b0)::INT * v0 - (a <= a0)::INT * w + (a >= a0)::INT * w0) AS flow
+    FROM pairs WHERE b0 IS NOT NULL GROUP BY symbol, date_trunc('minute', "timestamp")
+)
+SELECT symbol, count(*) AS minutes,
+       CASE WHEN count(*) > 2 AND min(flow) < max(flow) AND min(move) < max(move) THEN regr_slope(move, flow) END AS impact,
+       CASE WHEN count(*) > 2 AND min(flow) < max(flow) AND min(move) < max(move) THEN regr_r2(move, flow) END AS r2
+FROM minutes GROUP BY symbol"""

@@ -10,6 +10,7 @@ import pytest
 from depthbook import schemas
 from depthbook.functions import levels as L
 from depthbook.operators import costs as C
+from depthbook.operators import liquidity as LQ
 from depthbook.operators import matching as MT
 from depthbook.operators import moves as M
 from depthbook.operators import rollups as R
@@ -62,6 +63,23 @@ def test_as_of_join_at_its_bounds(spark):
     assert [found[key] for key in asked] == [None, 1, 1, 3, 3, None, 4, None, None]
 
 
+def test_the_next_tick_is_found_beyond_empty_slices(spark):
+    times = [(0, 1), (0, 2), (9, 4), (9, 3), (10, 5), (500, 6), (501, 7)]
+    rows = [("a", NOON + dt.timedelta(minutes=m), i) for m, i in times] + [("b", NOON, 8)]
+    found = LQ.with_next(spark.createDataFrame(rows, "symbol string, timestamp timestamp, id long")).collect()
+    assert {r["tick"]["id"]: r["after"] and r["after"]["id"] for r in found} == {1: 2, 2: 3, 3: 4, 4: 5, 5: 6, 6: 7, 7: None, 8: None}
+
+
+def test_time_in_force_is_cut_at_hours(spark):
+    before = NOON - dt.timedelta(seconds=2)
+    times = [(before, 1, "1.00000000", 10.0), (before, 2, "-0.00000001", 20.0), (NOON + dt.timedelta(seconds=1), 3, "0.00000002", 5.0)]
+    ticks = spark.createDataFrame([(i, "a", at, s, d) for at, i, s, d in times], "id long, symbol string, timestamp timestamp, s string, depth double")
+    rows = LQ.liquidity_report(ticks.withColumn("spread", ticks.s.cast("decimal(18,8)")).drop("s")).orderBy("hour").collect()
+    assert [tuple(r)[2:4] for r in rows] == [(2_000_000, 2_000_000), (6_000_000, 1_000_000)]
+    assert [int(r["avg_spread"].scaleb(8)) for r in rows] == [-1, 2]  # 9 / 6 units round away from zero
+    assert [r["avg_depth"] for r in rows] == [20.0, 7.5]
+
+
 def test_an_order_is_filled_exactly(spark):
     nan, inf = math.nan, math.inf
     books = [
