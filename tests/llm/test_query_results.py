@@ -10,6 +10,7 @@ import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from depthbook.llm import bytepairs, personal, queries
 
 # Personal data in these texts is made up for the test.
@@ -108,3 +109,9 @@ def test_personal_data_in_very_long_texts():
     assert model.spans("7" * 1_000_000) == ([], [])
     sure, every = model.spans("jo@ex.com and 030 1234567, " * 20_000)
     assert len(sure) == 20_000 and len(every) == 40_000
+
+
+def test_the_pipeline_without_documents(spark, folder, tmp_path):
+    spark.read.parquet(f"{folder}/documents.parquet").limit(0).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
