@@ -103,6 +103,13 @@ def test_whitened_vectors_have_unit_covariance(spark):
     assert found.identity_error.max() < 1e-9
 
 
+def test_sums_of_whole_vectors_are_exact_over_many_tasks(spark):
+    vectors = np.random.default_rng(9).integers(-150, 150, (500, 64))
+    n, sums, spread = whitening.covariance(spark.createDataFrame([(v,) for v in vectors.tolist()], "x array<long>").repartition(30), "x")
+    assert n == 500 and sums.tolist() == vectors.sum(axis=0).tolist()
+    assert np.allclose(spread, np.cov(vectors.T, bias=True), rtol=0, atol=1e-9)
+
+
 def test_whitening_without_variance_gives_no_rows(spark):
     rows = spark.createDataFrame([(1, [1.0, 2.0]), (2, [1.0, 2.0])], "vec_id long, embedding array<double>")
     assert whitening.whiten(rows).count() == whitening.whiten(rows.limit(0)).count() == 0
