@@ -2,6 +2,7 @@
 
 import os
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -177,6 +178,22 @@ def test_toxicity_sees_whole_texts_in_every_script():
     assert rows[1].tolist() == [0, 1, 3, 3] and rows[0][1] in rows[0][2:]
 
 
+def test_toxicity_needs_little_memory_for_a_batch_of_many_texts():
+    words = [f"{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(300)]
+    texts = pa.array([None, *[" ".join(words)] * 4998, words[0]])
+    model = toxicity.ToxicityModel(np.arange(1 << toxicity.BITS), np.full(1 << toxicity.BITS, 0.01), -1.0)
+    tracemalloc.start()
+    try:
+        scores, slots = model.probabilities(texts), toxicity.slots_by_text(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    distinct = len(toxicity.word_slots(texts[1:2])[0])
+    assert [*map(len, slots)] == [0, *[distinct] * 4998, 1]
+    assert np.allclose(scores, 1 / (1 + np.exp(1 - 0.01 * np.array([*map(len, slots)]))))
+    assert peak < 40e6  # all words of the batch at once take over 60 MB
+
+
 def test_confirmed_documents_do_not_raise_the_toxic_share(spark):
     draw = np.random.default_rng(4)
     toxic = draw.random(4000) < 0.3
